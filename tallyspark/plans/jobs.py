@@ -330,6 +330,12 @@ def category_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.category_enrich(t.ledger_history, t.categories)
 
 
+def ledger_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored ledger in export order, with its 1-based position."""
+    from tallyspark.plans.export import sorted_ledger
+    return sorted_ledger(_t(spark, tables_dir).ledger_history)
+
+
 def _report(fn):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return fn(_t(spark, tables_dir).ledger_history)
@@ -358,3 +364,14 @@ card_activity_summary = _report(reports.card_activity_summary)
 bank_vs_ledger_category = _report(reports.bank_vs_ledger_category)
 approx_distinct_merchants_by_month = _report(sketches.approx_distinct_merchants_by_month)
 approx_spend_quantiles_by_category = _report(sketches.approx_spend_quantiles_by_category)
+
+
+def consolidated_spend_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per month and category of the consolidated ledger.
+
+    Answers "how much was spent per category each month, given overlapping
+    statements and cash records": cards, cash and the stored ledger are merged
+    on the history key first, so overlapping exports count once and real
+    repeats count each time.
+    """
+    return reports.spend_by_category_month(consolidated_ledger(spark, tables_dir))

@@ -10,6 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables whose rows carry per-row parsing work (regexes, JSON): spread them over
+# the cluster's cores when the files give fewer splits than that.
+ROW_HEAVY_TABLES = ("statement_rows", "cash_responses", "ledger_history")
+
 TABLE_NAMES = (
     "statement_files", "statement_rows", "cash_responses", "categories",
     "merchant_labels", "classifier_answers", "label_overrides", "ledger_history",
@@ -36,7 +40,10 @@ class InputTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(self.path(name))
+            df = self.spark.read.parquet(self.path(name))
+            if name in ROW_HEAVY_TABLES:
+                df = spread_small_scan(df)
+            self._frames[name] = df
         return self._frames[name]
 
     def with_tables(self, **frames: DataFrame) -> "InputTables":
@@ -48,3 +55,17 @@ class InputTables:
         if name in TABLE_NAMES:
             return self.table(name)
         raise AttributeError(name)
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by a single task, and every
+    narrow step after it (regex checks, JSON parsing) would run there too. A
+    large input already has at least as many splits as cores and is returned
+    unchanged, so no extra shuffle is added where it would cost the most.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
