@@ -51,7 +51,7 @@ def ranked_card_rows(card_batch: DataFrame, rank: int = 0) -> DataFrame:
     """Card batch rows ready for a merge: among them, smallest file then line wins."""
     return card_batch.select(
         *LEDGER_COLUMNS,
-        F.lit(rank).alias("_src"),
+        F.lit(rank).cast("int").alias("_src"),
         F.col("source_file").alias("_file"),
         F.col("line_no").cast("bigint").alias("_k1"),
         _typed_null("bigint").alias("_k2"),
@@ -63,7 +63,7 @@ def ranked_cash_rows(cash_rows: DataFrame, rank: int = 0) -> DataFrame:
     """Cash rows ready for a merge: the latest fetch, then higher response and position win."""
     return cash_rows.select(
         *LEDGER_COLUMNS,
-        F.lit(rank).alias("_src"),
+        F.lit(rank).cast("int").alias("_src"),
         _typed_null("string").alias("_file"),
         (-F.unix_micros("fetched_at")).alias("_k1"),
         (-F.col("response_id")).alias("_k2"),
@@ -75,7 +75,7 @@ def ranked_stored_rows(history: DataFrame, rank: int) -> DataFrame:
     """Stored rows rank after every incoming row; stored copies of a key are equal."""
     return stored_rows(history).select(
         *LEDGER_COLUMNS,
-        F.lit(rank).alias("_src"),
+        F.lit(rank).cast("int").alias("_src"),
         _typed_null("string").alias("_file"),
         _typed_null("bigint").alias("_k1"),
         _typed_null("bigint").alias("_k2"),

@@ -18,15 +18,31 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tallyspark.functions import month_text
 from tallyspark.operators.ledger import keep_first, ledger_violations, ranked_stored_rows
-from tallyspark.schemas import LEDGER_COLUMNS
+from tallyspark.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 RANK_COLUMNS = ["_src", "_file", "_k1", "_k2", "_k3"]
 MONTH = "txn_month"
 
+STORE_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [
+    T.StructField("_src", T.IntegerType()),
+    T.StructField("_file", T.StringType()),
+    T.StructField("_k1", T.LongType()),
+    T.StructField("_k2", T.LongType()),
+    T.StructField("_k3", T.LongType()),
+    T.StructField(MONTH, T.StringType()),
+])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
 
 class LedgerValidationError(ValueError):
     """Raised when a batch or a merge result breaks the ledger contract."""
@@ -45,18 +61,12 @@ class LedgerStore:
         self.staging = os.path.join(root, "_staging")
 
     # ------------------------------------------------------------ reading
-    def _fs_path(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def exists(self) -> bool:
-        path, fs = self._fs_path()
-        return bool(fs.exists(path))
+        return path_exists(self.spark, self.root)
 
     def read_ranked(self) -> DataFrame:
         """All stored rows with their merge ranks and month."""
-        return self.spark.read.parquet(self.root)
+        return self.spark.read.schema(STORE_SCHEMA).parquet(self.root)
 
     def read(self) -> DataFrame:
         """The ledger, ledger columns only."""
@@ -65,7 +75,7 @@ class LedgerStore:
     # ------------------------------------------------------------ writing
     def create(self, history: DataFrame, rank: int = 1) -> None:
         """Initialize the store from a ledger; its rows rank after any incoming row."""
-        rows = ranked_stored_rows(history, rank)
+        rows = ranked_stored_rows(history, rank).withColumn("_src", F.col("_src").cast("int"))
         rows = keep_first(rows, [F.col(c) for c in RANK_COLUMNS], keep=LEDGER_COLUMNS + RANK_COLUMNS)
         self._write(rows.withColumn(MONTH, month_text("date")), self.root, dynamic=False)
 
