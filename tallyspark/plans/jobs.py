@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyspark.operators import audits, cash, labels, ledger, reports, sketches, statements
+from tallyspark.operators import (
+    audits, cash, labels, ledger, model, reports, similarity, sketches, statements,
+)
 from tallyspark.schemas import LEDGER_COLUMNS
 from tallyspark.sources.tables import InputTables
 
@@ -375,3 +377,38 @@ def consolidated_spend_by_category_month(spark: SparkSession, tables_dir: str) -
     repeats count each time.
     """
     return reports.spend_by_category_month(consolidated_ledger(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- similarity and model
+
+def merchant_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of merchant keys that are spelling variants of each other."""
+    return similarity.merchant_alias_groups(_t(spark, tables_dir).ledger_history)
+
+
+def label_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map labels spread to unlabelled merchants with similar names."""
+    t = _t(spark, tables_dir)
+    return similarity.label_propagation(t.ledger_history, t.merchant_labels, t.categories)
+
+
+def merchant_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories predicted from descriptions by a model trained on the merchant map.
+
+    Merchants whose chosen map row has a label_id divisible by 5 are held out
+    of training, so their predictions measure the model's accuracy.
+    """
+    t = _t(spark, tables_dir)
+    rows = statements.clean_statements(t.statement_files, t.statement_rows)
+    merchants = rows.groupBy("business_or_person").agg(
+        F.min("business_or_person_original").alias("text"))
+    mapped = labels.map_labels(t.merchant_labels, t.categories).select(
+        "business_or_person", F.col("category").alias("map_category"), "label_id")
+    keyed = merchants.join(mapped, "business_or_person", "left").withColumn(
+        "holdout", F.coalesce(F.col("label_id") % 5 == 0, F.lit(False)))
+    examples = keyed.where(F.col("map_category").isNotNull() & ~F.col("holdout")).select(
+        "text", F.col("map_category").alias("category"))
+    scored = model.train_and_predict(
+        examples, keyed.select(F.col("business_or_person").alias("key"), "text"))
+    return scored.join(keyed.select(F.col("business_or_person").alias("key"), "holdout"), "key") \
+        .select(F.col("key").alias("business_or_person"), "category", "score", "holdout")
