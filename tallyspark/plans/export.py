@@ -19,11 +19,17 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
 }
+# An empty string is written as a quoted "" field, a null as nothing at all.
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+READ_OPTIONS = CSV_OPTIONS
+
+# Text columns the ledger contract never leaves null; an empty field is ''.
+REQUIRED_TEXT = ["date", "business_or_person_original", "category_original",
+                 "business_or_person", "category"]
 
 
 def export_order() -> list:
@@ -53,7 +59,7 @@ def write_ledger_csv(spark: SparkSession, ledger: DataFrame, target: str,
     out = positioned.sort("position")
     if single_file:
         out = out.coalesce(1)
-    out.write.options(**CSV_OPTIONS).mode("errorifexists").csv(staging)
+    out.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(staging)
 
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -73,6 +79,12 @@ def write_ledger_csv(spark: SparkSession, ledger: DataFrame, target: str,
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported ledger back with its position column."""
+    """Read an exported ledger back with its position column.
+
+    The CSV reader cannot tell a quoted empty field from a missing one, so the
+    text columns the ledger requires read an empty field as ''.
+    """
     schema = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("position", T.LongType())])
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in REQUIRED_TEXT else F.col(c)
+                       for c in df.columns])
