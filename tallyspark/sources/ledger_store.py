@@ -114,7 +114,7 @@ class LedgerStore:
                             keep=LEDGER_COLUMNS + RANK_COLUMNS + [MONTH])
         stage = os.path.join(self.staging, staging_name)
         self._write(merged, stage, dynamic=False)
-        staged = self.spark.read.parquet(stage)
+        staged = self.spark.read.schema(STORE_SCHEMA).parquet(stage)
         if categories is not None:
             self._validate(staged, categories)
         self._write(staged, self.root, dynamic=True)

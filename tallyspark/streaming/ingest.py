@@ -121,7 +121,8 @@ class SpendStream(StatementStreamIngest):
         touched = self.store.read_ranked().join(months, "txn_month", "left_semi")
         spend = reports.spend_by_category_month(touched.select(*LEDGER_COLUMNS))
         _write_epoch(spend, self.reports, "updates", epoch_id)
-        updated = self.spark.read.parquet(os.path.join(self.reports, "updates", f"epoch={epoch_id}"))
+        updated = self.spark.read.schema(spend.schema).parquet(
+            os.path.join(self.reports, "updates", f"epoch={epoch_id}"))
         (updated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("month").parquet(self.results))
 
@@ -133,7 +134,9 @@ class SpendStream(StatementStreamIngest):
 
     def spend(self) -> DataFrame:
         """Current spend per month and category."""
-        return self.spark.read.parquet(self.results).select("month", "category", "spend", "n_debits")
+        schema = reports.spend_by_category_month(self.store.read().limit(0)).schema
+        return self.spark.read.schema(schema).parquet(self.results).select(
+            "month", "category", "spend", "n_debits")
 
 
 class CashStreamIngest(_StreamIngest):
