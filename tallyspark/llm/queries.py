@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyspark.llm import boilerplate, decontaminate, packing, quality, simhash
+from tallyspark.llm import (
+    boilerplate, decontaminate, licenses, packing, quality, sequences, simhash, substrings,
+    toxicity,
+)
+from tallyspark.session import scratch_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +46,31 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
     """Every document without the lines that ten or more sources share."""
     cleaned = boilerplate.remove_shared_lines(read_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's words, how many repeat earlier text, and a checksum of the others."""
+    kept = substrings.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents never serve as labelled rows."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(docs, toxicity.fit(toxicity.labelled_sample(docs, labels)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices found in documents."""
+    return licenses.find_notices(read_table(spark, tables_dir, "documents"))
+
+
+def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in token files written and read back."""
+    folder = scratch_path(spark, "token-sequences")
+    files = sequences.write_sequences(read_table(spark, tables_dir, "documents"), folder)
+    return sequences.read_documents(spark, folder, files)

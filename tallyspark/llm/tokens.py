@@ -39,6 +39,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
+        self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._pieces: dict[str, bytes] = {"": b""}
         self._words: dict[str, bytes] = {}
         self._odd: set[str] = set()

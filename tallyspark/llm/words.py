@@ -20,6 +20,8 @@ BLOCK_BYTES = 4 << 20
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+_IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -120,8 +122,12 @@ class TextBlock:
         return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
-def text_blocks(texts: pa.Array, lower: bool = False) -> Iterator[TextBlock]:
-    """Cut a column of texts into blocks; ``lower`` turns A-Z, and only these, into a-z."""
+def text_blocks(texts: pa.Array, lower: bool = False, marks: bool = True) -> Iterator[TextBlock]:
+    """Cut a column of texts into blocks.
+
+    ``lower`` turns A-Z, and only these, into a-z. Without ``marks``, ASCII
+    characters other than letters and digits part words as white space does.
+    """
     texts = texts.fill_null("")
     if len(texts) == 0:
         return
@@ -136,6 +142,8 @@ def text_blocks(texts: pa.Array, lower: bool = False) -> Iterator[TextBlock]:
         piece = data[offsets[row]:offsets[stop]]
         if lower:
             piece = piece + ((piece >= 65) & (piece <= 90)).astype(np.uint8) * np.uint8(32)
+        if not marks:
+            piece = np.where(_IS_MARK[piece], np.uint8(0x20), piece)
         yield TextBlock(row, piece, offsets[row:stop + 1] - offsets[row])
         row = stop
 
