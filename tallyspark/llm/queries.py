@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallyspark.llm import (
-    boilerplate, decontaminate, licenses, packing, quality, sequences, simhash, substrings,
+    boilerplate, decontaminate, licenses, maxent, packing, quality, sequences, simhash, substrings,
     toxicity,
 )
 from tallyspark.session import scratch_path
@@ -74,3 +74,13 @@ def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = scratch_path(spark, "token-sequences")
     files = sequences.write_sequences(read_table(spark, tables_dir, "documents"), folder)
     return sequences.read_documents(spark, folder, files)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the documents never serve for training."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model, other_counts = maxent.train(docs.where(~held_out))
+    return maxent.score(docs, model, other_counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
