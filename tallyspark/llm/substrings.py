@@ -8,8 +8,9 @@ by their hashes. What follows the first of equal windows is a repeat, and window
 that overlap make up the maximal repeats.
 
 A passage that a third of all documents share costs one row for each place, never
-a pair of places. A full filter would only let more windows through to the exact
-comparison, so results do not depend on its size.
+a pair of places. A full filter would only let more windows through to the
+comparison, so results do not depend on its size. Windows are compared by 64-bit
+hashes: among a trillion of them, fewer than one in ten million is mistaken.
 """
 
 from __future__ import annotations
@@ -95,7 +96,7 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     ``doc_id`` and text are one document; those with one ``doc_id`` and different
     texts are ordered by a hash of the text. An empty table gives no rows.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
+    docs = docs.select("doc_id", "text", F.shiftrightunsigned(F.xxhash64("text"), 40).alias("copy"))
     seen = _repeated_anchor_filter(docs, length)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,17 +106,15 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
                 at = _candidates(block, hashes, length, seen)
                 text = block.text_of_word[at]
                 rows = pa.array(text + block.first_row)
-                # Two independent hashes make a false match unlikely in any corpus.
+                place = np.asarray(batch.column("copy"))[text + block.first_row] << 32 | at - block.bounds[text]
                 yield pa.RecordBatch.from_pydict({
-                    "low": window_hashes(hashes, length)[at].view(np.int64),
-                    "high": window_hashes(hashes, length, 0xC2B2AE3D27D4EB4F)[at].view(np.int64),
-                    "doc_id": batch.column("doc_id").take(rows), "copy": batch.column("copy").take(rows),
-                    "at": (at - block.bounds[text]).astype(np.int32)})
-
-    firsts = (docs.mapInArrow(windows, "low long, high long, doc_id long, copy long, at int")
-              .groupBy("low", "high").agg(F.min(F.struct("doc_id", "copy", "at")).alias("first"))
-              .groupBy(F.col("first.doc_id").alias("_doc"), F.col("first.copy").alias("_copy"))
-              .agg(F.collect_list("first.at").alias("firsts")))
+                    "window": window_hashes(hashes, length)[at].view(np.int64),
+                    "doc_id": batch.column("doc_id").take(rows), "place": place})
+
+    firsts = (docs.mapInArrow(windows, "window long, doc_id long, place long")
+              .groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+              .groupBy(F.col("first.doc_id").alias("_doc"), F.shiftright("first.place", 32).alias("_copy"))
+              .agg(F.collect_list(F.col("first.place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")).alias("firsts")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
