@@ -8,10 +8,10 @@ from tallyspark.schemas import AMOUNT
 
 # Optional '-', digits, then optionally '.' and one or two digits. Anything
 # else ('1.005', 'n/a', '12,50') is not an amount: rounding it would change money.
-_STRICT_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-_DIGITS_ONLY = r"^[0-9]+$"
-_OVER_TWO_DECIMALS = r"^[+-]?[0-9]*\.[0-9]{3,}$"
+_STRICT_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+_DIGITS_ONLY = r"^[0-9]+\z"
+_OVER_TWO_DECIMALS = r"^[+-]?[0-9]*\.[0-9]{3,}\z"
 
 
 def _col(c) -> Column:

@@ -30,11 +30,10 @@ def classifier_instructions(categories: DataFrame) -> Column:
 
 
 def classifier_prompts(requests: DataFrame, categories: DataFrame) -> DataFrame:
-    """Requests with the instructions and the question about each description."""
+    """Requests with the instructions."""
     return requests.select(
         "business_or_person", "description",
-        classifier_instructions(categories).alias("instructions"),
-        F.format_string("What is the category for '%s'?", F.col("description")).alias("question"))
+        classifier_instructions(categories).alias("instructions"))
 
 
 def classify_merchants(requests: DataFrame, categories: DataFrame,

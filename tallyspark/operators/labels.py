@@ -34,10 +34,9 @@ def category_list(categories: DataFrame) -> DataFrame:
 def category_set(categories: DataFrame) -> DataFrame:
     """Valid labels as a one-column table, broadcast to every check.
 
-    The category list is a short, fixed vocabulary; it does not grow with the
-    ledger, which is what makes the broadcast safe.
+    The list is short, so Spark broadcasts it by its measured size.
     """
-    return F.broadcast(categories.select(F.col("category").alias("valid_category")).distinct())
+    return categories.select(F.col("category").alias("valid_category")).distinct()
 
 
 def match_category(df: DataFrame, label_col: str, categories: DataFrame) -> DataFrame:

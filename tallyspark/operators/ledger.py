@@ -147,5 +147,5 @@ def ledger_violations(ledger: DataFrame, categories: DataFrame) -> DataFrame:
 
 def category_enrich(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     """Ledger rows with their category's note; a label listed twice never doubles a row."""
-    notes = F.broadcast(category_list(categories))
+    notes = category_list(categories)
     return ledger.join(notes, "category", "left").select(*LEDGER_COLUMNS, "note")

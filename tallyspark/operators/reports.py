@@ -66,7 +66,7 @@ def spend_year_over_year(ledger: DataFrame) -> DataFrame:
         "category", (F.col("year") + 1).alias("year"), F.col("spend").alias("prev_spend"))
     joined = yearly.join(prev, ["category", "year"], "left")
     change = F.when(F.col("prev_spend").isNotNull() & (F.col("prev_spend") != 0),
-                    ((F.col("spend") - F.col("prev_spend")) / F.col("prev_spend")).cast("double"))
+                    (F.col("spend") - F.col("prev_spend")).cast("double") / F.col("prev_spend").cast("double"))
     return joined.select("category", "year", "spend", "prev_spend", change.alias("change"))
 
 
@@ -93,7 +93,7 @@ def category_share_of_month(ledger: DataFrame) -> DataFrame:
     """Each category's share of the month's spend (null when the month totals zero)."""
     per = spend_by_category_month(ledger)
     month_total = F.sum("spend").over(Window.partitionBy("month"))
-    share = F.when(month_total != 0, (F.col("spend") / month_total).cast("double"))
+    share = F.when(month_total != 0, F.col("spend").cast("double") / month_total.cast("double"))
     return per.select("month", "category", "spend", share.alias("share"))
 
 
@@ -164,7 +164,7 @@ def weekday_spend_profile(ledger: DataFrame) -> DataFrame:
         "category", (F.weekday(iso_day(day_text("date"))) + 1).alias("weekday"), "debit")
     per = dated.groupBy("category", "weekday").agg(
         _spend().alias("spend"), _n_debits().alias("n_debits"))
-    return per.withColumn("avg_debit", (F.col("spend") / F.col("n_debits")).cast("double"))
+    return per.withColumn("avg_debit", F.col("spend").cast("double") / F.col("n_debits"))
 
 
 def new_merchants_by_month(ledger: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ folder so the lineage stays short and a lost executor costs one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tallyspark.session import checkpoint_dir
+from tallyspark.operators.components import connected_components, cut_lineage
 
 
 def gram_sets(keys: DataFrame, key: str = "key", n: int = 3) -> DataFrame:
@@ -57,39 +59,11 @@ def similar_pairs(keys: DataFrame, threshold: float, key: str = "key") -> DataFr
     return scored.where(F.col("similarity") >= F.lit(threshold))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component) with component = the smallest node of its component.
-
-    ``nodes`` has column ``node``; ``edges`` has ``a`` and ``b``. Each round
-    every node takes the smallest label among itself and its neighbours;
-    labels only decrease, so the loop ends when a round changes nothing.
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = _cut(both.distinct())
-    labels = _cut(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").groupBy(
-            F.col("b").alias("node")).agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"))
-        updated = _cut(updated)
-        if updated.where(F.col("changed")).isEmpty():
-            return updated.select("node", F.col("label").alias("component"))
-        labels = updated.select("node", "label")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def merchant_alias_groups(ledger: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Merchant keys of card rows grouped into clusters of spelling variants."""
     keys = ledger.where(F.col("card_number") != -1).select(
         F.coalesce("business_or_person", F.lit("")).alias("key")).distinct()
-    keys = _cut(keys)
+    keys = cut_lineage(keys)
     edges = similar_pairs(keys, threshold)
     comps = connected_components(keys.select(F.col("key").alias("node")), edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
@@ -97,8 +71,7 @@ def merchant_alias_groups(ledger: DataFrame, threshold: float = 0.8) -> DataFram
         F.col("node").alias("business_or_person"), F.col("component").alias("group_key"), "size")
 
 
-def propagate_labels(nodes: DataFrame, edges: DataFrame, seeds: DataFrame,
-                     max_rounds: int = 50) -> DataFrame:
+def propagate_labels(nodes: DataFrame, edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Spread seed labels over weighted edges until no label changes.
 
     ``seeds`` (node, category) keep their labels. In each round every
@@ -109,14 +82,14 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, seeds: DataFrame,
     """
     both = edges.select("a", "b", F.col("similarity").alias("w")).unionByName(
         edges.select(F.col("b").alias("a"), F.col("a").alias("b"), F.col("similarity").alias("w")))
-    both = _cut(both)
+    both = cut_lineage(both)
     seeded = nodes.join(seeds, "node", "left").select(
         "node", "category",
         F.when(F.col("category").isNotNull(), F.lit("map")).alias("source"),
         F.when(F.col("category").isNotNull(), F.lit(0)).alias("round"),
         F.when(F.col("category").isNotNull(), F.lit(1.0)).alias("score"))
-    state = _cut(seeded)
-    for rnd in range(1, max_rounds + 1):
+    state = cut_lineage(seeded)
+    for rnd in count(1):
         votes = both.join(state.where(F.col("category").isNotNull())
                           .select(F.col("node").alias("a"), "category"), "a")
         per = votes.groupBy(F.col("b").alias("node"), "category").agg(F.sum("w").alias("weight"))
@@ -136,7 +109,7 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, seeds: DataFrame,
             F.when(take, F.lit(rnd)).otherwise(F.col("round")).alias("round"),
             F.when(take, F.col("cand_score")).otherwise(F.col("score")).alias("score"),
             take.alias("changed"))
-        nxt = _cut(nxt)
+        nxt = cut_lineage(nxt)
         state = nxt.drop("changed")
         if nxt.where(F.col("changed")).isEmpty():
             break
@@ -153,7 +126,7 @@ def label_propagation(ledger: DataFrame, merchant_labels: DataFrame, categories:
     """
     from tallyspark.operators.labels import map_labels
 
-    keys = _cut(ledger.where(F.col("card_number") != -1).select(
+    keys = cut_lineage(ledger.where(F.col("card_number") != -1).select(
         F.coalesce("business_or_person", F.lit("")).alias("key")).distinct())
     edges = similar_pairs(keys, threshold)
     seeds = map_labels(merchant_labels, categories).select(

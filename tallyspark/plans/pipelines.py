@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tallyspark.operators import cash, labels, ledger, statements
 from tallyspark.plans import jobs
 from tallyspark.schemas import LEDGER_COLUMNS
-from tallyspark.sources.ledger_store import LedgerStore, LedgerValidationError
+from tallyspark.sources.ledger_store import LedgerStore, require_valid
 from tallyspark.sources.tables import InputTables
 
 
@@ -83,9 +83,7 @@ def write_card_backup(batch: DataFrame, backups: str, run_date: str, batch_id: s
     Dynamic partition overwrite keeps every other backup, including earlier
     runs of the same day.
     """
-    bad = ledger.ledger_violations(batch.select(*LEDGER_COLUMNS), categories).limit(20).collect()
-    if bad:
-        raise LedgerValidationError(bad)
+    require_valid(batch, categories)
     stamped = batch.withColumn("import_date", F.date_format(F.to_date(F.lit(run_date)), "yyyy-MM-dd")) \
                    .withColumn("batch_id", F.lit(batch_id))
     (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -45,11 +45,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class LedgerValidationError(ValueError):
-    """Raised when a batch or a merge result breaks the ledger contract."""
+    """Raised when a batch or a merge result breaks the ledger contract.
 
-    def __init__(self, violations: list):
-        self.violations = violations
-        super().__init__(f"{len(violations)} ledger contract violations, e.g. {violations[:5]}")
+    ``violations`` is the DataFrame of all of them, ``counts`` their number by column and rule.
+    """
+
+    def __init__(self, violations: DataFrame, counts: dict[tuple[str, str], int]):
+        self.violations, self.counts = violations, counts
+        super().__init__(f"{sum(counts.values())} ledger contract violations: {counts}")
+
+
+def require_valid(rows: DataFrame, categories: DataFrame) -> None:
+    """Raise ``LedgerValidationError`` if any row breaks a rule."""
+    violations = ledger_violations(rows.select(*LEDGER_COLUMNS), categories)
+    counts = {(r["column"], r["rule"]): r["n"]
+              for r in violations.groupBy("column", "rule").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if counts:
+        raise LedgerValidationError(violations, counts)
 
 
 class LedgerStore:
@@ -82,7 +94,7 @@ class LedgerStore:
     @staticmethod
     def _write(df: DataFrame, path: str, dynamic: bool) -> None:
         """Overwrite ``path``: only the months in ``df`` when dynamic, else all of it."""
-        (df.repartition(MONTH)
+        (df.hint("rebalance", MONTH)
            .write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
            .partitionBy(MONTH)
@@ -103,8 +115,9 @@ class LedgerStore:
             MONTH, month_text("date"))
         if categories is not None:
             self._validate(incoming, categories)
-        months = incoming.select(MONTH).distinct()
-        existing = self.read_ranked().join(months, MONTH, "left_semi")
+        # Months are bounded by the calendar; as literals they prune the store's folders.
+        months = [row[0] for row in incoming.select(MONTH).distinct().collect()]
+        existing = self.read_ranked().where(F.col(MONTH).isin(months))
         if demote_to is not None:
             existing = existing.select(
                 *LEDGER_COLUMNS, F.lit(demote_to).alias("_src"), F.lit(None).cast("string").alias("_file"),
@@ -122,6 +135,4 @@ class LedgerStore:
 
     @staticmethod
     def _validate(df: DataFrame, categories: DataFrame) -> None:
-        bad = ledger_violations(df.select(*LEDGER_COLUMNS), categories).limit(20).collect()
-        if bad:
-            raise LedgerValidationError(bad)
+        require_valid(df, categories)

@@ -64,3 +64,10 @@ def test_labels_spread_to_similar_names_only(spark):
     assert out["noodle barsss"] == ("dining", "propagated")
     assert out["fuel stop 2x"] == ("car/bike/metro", "propagated")
     assert out["zz top"] == (None, None)
+
+
+def test_long_chains_are_followed_to_their_end(spark):
+    names = [f"n{k:03d}" for k in range(110)]
+    nodes = spark.createDataFrame([(n,) for n in names], "node string")
+    edges = spark.createDataFrame(list(zip(names, names[1:], [0.9] * 109)), "a string, b string, similarity double")
+    assert {r.component for r in similarity.connected_components(nodes, edges).collect()} == {"n000"}
