@@ -16,7 +16,7 @@ MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
 def document_lines(docs: DataFrame, site: str, min_words: int) -> DataFrame:
-    """(doc_id, copy, at, line, site): ``line`` is a hash of the trimmed line, null if it is too short.
+    """(doc_id, copy, at, line, site) of lines with enough words; ``line`` is a hash of the trimmed line.
 
     ``copy`` is a hash of the text, which tells documents with one ``doc_id`` apart.
     """
@@ -24,13 +24,12 @@ def document_lines(docs: DataFrame, site: str, min_words: int) -> DataFrame:
         "doc_id", F.xxhash64("text").alias("copy"), F.col(site).alias("site"),
         F.posexplode(F.split("text", "\n")).alias("at", "content"))
     plain = F.btrim("content", F.lit(" \t\x0b\f\r"))
-    return lines.select("doc_id", "copy", "at", "site", F.when(
-        F.size(F.split(plain, r"[ \t\x0B\f\r]+")) >= min_words, F.xxhash64(plain)).alias("line"))
+    enough = rf"^(?:[^ \t\x0B\f\r]++[ \t\x0B\f\r]++){{{min_words - 1}}}[^ \t\x0B\f\r]"
+    return lines.where(plain.rlike(enough)).select("doc_id", "copy", "at", "site", F.xxhash64(plain).alias("line"))
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """(line, first): lines of at least ``min_sites`` sites, and where each stands first."""
-    lines = lines.where(F.col("line").isNotNull())
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("site").cast("string"), F.lit(SKETCH_BITS))).alias("sites"),
         F.min(F.struct("doc_id", "copy", "at")).alias("first"))
@@ -58,18 +57,16 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     lines = document_lines(docs, site, min_words)
     shared = shared_lines(lines, min_sites)
     here = F.struct("doc_id", "copy", "at")
-    marks = (lines.join(shared, "line", "left")
-             .select("doc_id", "copy", "at", F.coalesce(F.col("first") != here, F.lit(False)).alias("drop"))
-             .groupBy("doc_id", "copy")
-             .agg(F.max("drop").alias("any"), F.sort_array(F.collect_set(F.struct("at", "drop"))).alias("marks"))
-             .where("any").select(F.col("doc_id").alias("_doc"), F.col("copy").alias("_copy"),
-                                  F.col("marks.drop").alias("_drop")))
-    split = F.split("text", "\n")
-    left = F.filter(split, lambda line, at: ~F.get("_drop", at))
-    joined = docs.join(marks, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_copy")), "left")
-    removed = F.coalesce(F.size(F.filter("_drop", lambda d: d)), F.lit(0))
+    marks = (lines.join(shared, "line").where(F.col("first") != here)
+             .groupBy(F.col("doc_id").alias("_doc"), F.col("copy").alias("_copy"))
+             .agg(F.collect_set("at").alias("_drop")))
+    joined = docs.join(
+        marks, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_copy")), "left",
+    ).withColumn("_lines", F.split("text", "\n"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drop")
+    left = F.array_join(F.transform(places, lambda at: F.get("_lines", at)), "\n")
     return joined.select(
-        *[(F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text")
-           if c == "text" else F.col(c)) for c in docs.columns],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).alias("n_lines"),
-        F.when(F.col("_drop").isNull(), 0).otherwise(removed).alias("n_removed"))
+        *[F.when(F.col("_drop").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(c)
+          for c in docs.columns],
+        F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).alias("n_lines"),
+        F.when(F.col("_drop").isNull(), 0).otherwise(F.size("_drop")).alias("n_removed"))
