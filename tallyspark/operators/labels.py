@@ -182,10 +182,12 @@ def merchant_categorization(card_rows: DataFrame, merchant_labels: DataFrame,
 def review_queue(card_rows: DataFrame, merchant_labels: DataFrame, answers: DataFrame,
                  overrides: DataFrame, categories: DataFrame) -> DataFrame:
     """Clean card rows whose merchant has no usable label, with the reason."""
-    pending = merchant_categorization(
-        card_rows, merchant_labels, answers, overrides, categories).where(
-        F.col("source") == SOURCE_PENDING).select("business_or_person", "reason")
-    return card_rows.join(pending, "business_or_person", "inner")
+    labelled = resolve_labels(merchant_labels, answers, overrides, categories)
+    calls = answer_summary(answers, categories).select("business_or_person", "n_calls", "n_failed")
+    return (card_rows.join(labelled, "business_or_person", "left_anti")
+            .join(calls, "business_or_person", "left")
+            .withColumn("reason", review_reason(F.col("n_calls"), F.col("n_failed")))
+            .drop("n_calls", "n_failed"))
 
 
 def merchant_map_update(merchant_labels: DataFrame, answers: DataFrame, overrides: DataFrame,

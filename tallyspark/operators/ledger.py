@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tallyspark.functions import is_iso_date_prefix
 from tallyspark.operators.labels import category_list, category_set
-from tallyspark.schemas import HISTORY_KEY, LEDGER_COLUMNS
+from tallyspark.schemas import CASH_CARD_NUMBER, HISTORY_KEY, LEDGER_COLUMNS
 
 
 def keep_first(df: DataFrame, order: Sequence[Column], key: Sequence[str] = HISTORY_KEY,
@@ -59,15 +59,19 @@ def ranked_card_rows(card_batch: DataFrame, rank: int = 0) -> DataFrame:
     )
 
 
-def ranked_cash_rows(cash_rows: DataFrame, rank: int = 0) -> DataFrame:
-    """Cash rows ready for a merge: the latest fetch, then higher response and position win."""
+def ranked_cash_rows(cash_rows: DataFrame, rank: int = 0, last_record_wins: bool = False) -> DataFrame:
+    """Cash rows ready for a merge: the latest fetch, then the higher response wins.
+
+    Within one response the first record wins, or the last with ``last_record_wins``.
+    """
+    pos = F.col("pos").cast("bigint")
     return cash_rows.select(
         *LEDGER_COLUMNS,
         F.lit(rank).cast("int").alias("_src"),
         _typed_null("string").alias("_file"),
         (-F.unix_micros("fetched_at")).alias("_k1"),
         (-F.col("response_id")).alias("_k2"),
-        (-F.col("pos").cast("bigint")).alias("_k3"),
+        (-pos if last_record_wins else pos).alias("_k3"),
     )
 
 
@@ -106,7 +110,7 @@ def upsert_cash(cash_rows: DataFrame, history: DataFrame) -> DataFrame:
 def consolidate(card_batch: DataFrame, cash_rows: DataFrame, history: DataFrame) -> DataFrame:
     """Cash then cards into the stored ledger: card rows win, then cash, then stored."""
     return merge_ranked(
-        ranked_card_rows(card_batch, 0), ranked_cash_rows(cash_rows, 1),
+        ranked_card_rows(card_batch, 0), ranked_cash_rows(cash_rows, 1, last_record_wins=True),
         ranked_stored_rows(history, 2))
 
 
@@ -117,6 +121,43 @@ def dedup_card_rows(card_rows: DataFrame) -> DataFrame:
     return keep_first(card_rows, order, keep=keep)
 
 
+def reconcile(card_rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Charges of card statements against the card rows of the stored ledger, by history key.
+
+    ``status`` is 'unimported' (statements only), 'unbacked' (ledger only), 'differs'
+    or 'match'; ``differences`` names the columns that differ. One aggregation over
+    both sides, since it treats null debits as equal.
+    """
+    compared = ["card_number", "category_original", "credit"]
+    sides = [dedup_card_rows(card_rows).withColumn("side", F.lit("statement")),
+             history.where(F.col("card_number") != CASH_CARD_NUMBER).withColumn("side", F.lit("ledger"))]
+    both = sides[0].select(*HISTORY_KEY, *compared, "side").unionByName(
+        sides[1].select(*HISTORY_KEY, *compared, "side"))
+
+    def row_of(side: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.struct(*compared))).alias(side)
+
+    paired = both.groupBy(*HISTORY_KEY).agg(row_of("statement"), row_of("ledger"))
+    in_both = F.col("statement").isNotNull() & F.col("ledger").isNotNull()
+    differences = F.array_compact(F.array(*[
+        F.when(in_both & ~F.col(f"statement.{c}").eqNullSafe(F.col(f"ledger.{c}")), F.lit(c)) for c in compared]))
+    status = (F.when(F.col("ledger").isNull(), "unimported").when(F.col("statement").isNull(), "unbacked")
+              .when(F.size("differences") > 0, "differs").otherwise("match"))
+    return paired.withColumn("differences", differences).select(
+        *HISTORY_KEY, status.alias("status"), "differences")
+
+
+def relabel(history: DataFrame, labels: DataFrame) -> DataFrame:
+    """Stored rows with today's label on card rows that have one, and the category before."""
+    today = labels.select("business_or_person", F.col("category").alias("label"))
+    joined = stored_rows(history).withColumnRenamed("category", "previous_category").join(
+        today, "business_or_person", "left")
+    is_card = F.col("card_number") != CASH_CARD_NUMBER
+    return joined.withColumn(
+        "category", F.coalesce(F.when(is_card, F.col("label")), F.col("previous_category"))).select(
+        *LEDGER_COLUMNS, "previous_category")
+
+
 def ledger_violations(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     """Every ledger-contract rule a ledger row breaks, one row per broken rule.
 

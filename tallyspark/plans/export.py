@@ -1,7 +1,7 @@
-"""Ledger export to CSV, sorted newest first, text preserved exactly.
+r"""Ledger export to CSV, sorted newest first, text preserved exactly.
 
 The CSV options keep leading and trailing spaces (merchant keys end in one)
-and tell an empty string (written quoted) from a null (written empty), so the
+and tell an empty string (written quoted) from a null (written as \N), so the
 file reads back to the same values with ``read_ledger_csv``.
 """
 
@@ -18,18 +18,15 @@ CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
 }
-# An empty string is written as a quoted "" field, a null as nothing at all.
+# An empty string is written as a quoted "" field.
 WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
-READ_OPTIONS = CSV_OPTIONS
-
-# Text columns the ledger contract never leaves null; an empty field is ''.
-REQUIRED_TEXT = ["date", "business_or_person_original", "category_original",
-                 "business_or_person", "category"]
+# Quoted text may hold line breaks.
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
 
 
 def export_order() -> list:
@@ -79,12 +76,6 @@ def write_ledger_csv(spark: SparkSession, ledger: DataFrame, target: str,
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported ledger back with its position column.
-
-    The CSV reader cannot tell a quoted empty field from a missing one, so the
-    text columns the ledger requires read an empty field as ''.
-    """
+    """Read an exported ledger back with its position column."""
     schema = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("position", T.LongType())])
-    df = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
-    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in REQUIRED_TEXT else F.col(c)
-                       for c in df.columns])
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)

@@ -211,10 +211,10 @@ def label_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, how many clean card rows get a label and from which source."""
     t = _t(spark, tables_dir)
     rows = statements.clean_statements(t.statement_files, t.statement_rows)
-    merchants = labels.merchant_categorization(
-        rows, t.merchant_labels, t.classifier_answers, t.label_overrides, t.categories).select(
+    merchants = labels.resolve_labels(
+        t.merchant_labels, t.classifier_answers, t.label_overrides, t.categories).select(
         "business_or_person", "source")
-    joined = rows.join(merchants, "business_or_person", "left")
+    joined = rows.join(merchants, "business_or_person", "left").fillna(labels.SOURCE_PENDING, "source")
 
     def n(source):
         return F.count(F.when(F.col("source") == source, 1))
@@ -236,10 +236,12 @@ def merchant_map_update(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.merchant_labels, t.classifier_answers, t.label_overrides, t.categories)
 
 
-def card_batch(t: InputTables) -> DataFrame:
-    """Labelled clean card rows with their occurrence numbers, before any dedup."""
-    rows = statements.with_sequence(
-        statements.clean_statements(t.statement_files, t.statement_rows))
+def card_batch(t: InputTables, clean: DataFrame | None = None) -> DataFrame:
+    """Labelled clean card rows with their occurrence numbers, before any dedup.
+
+    ``clean`` gives numbered clean rows that are already at hand.
+    """
+    rows = _sequenced(t) if clean is None else clean
     resolved = labels.resolve_labels(
         t.merchant_labels, t.classifier_answers, t.label_overrides, t.categories).select(
         "business_or_person", "category")
@@ -326,6 +328,12 @@ def ledger_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.ledger_violations(t.ledger_history, t.categories)
 
 
+def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges that statements and the stored ledger agree on, differ on, or lack."""
+    t = _t(spark, tables_dir)
+    return ledger.reconcile(_sequenced(t), t.ledger_history)
+
+
 def category_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored ledger rows with their category's attributes."""
     t = _t(spark, tables_dir)

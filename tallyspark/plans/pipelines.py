@@ -59,21 +59,31 @@ def _ensure_store(spark: SparkSession, t: InputTables, paths: OutputPaths,
     return store
 
 
-def _write_report(df: DataFrame, path: str) -> None:
+def _write_report(df: DataFrame, path: str) -> DataFrame:
+    """Write a table once and return what was written."""
     df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def save_merchant_map(spark: SparkSession, new_map: DataFrame, root: str, batch_id: str) -> str:
-    """Write the rebuilt map completely before it replaces the current one.
+    """Write the rebuilt map as a new version beside the earlier ones.
 
-    The new map is written under ``versions/<batch_id>``; only after that
-    write has committed is the ``current`` copy replaced from it.
+    Readers take the latest complete version, so a failed write leaves the map as
+    it was. ``label_id`` lets the next run use the map as its ``merchant_labels``.
     """
-    version = os.path.join(root, "versions", f"batch_id={batch_id}")
-    new_map.write.mode("overwrite").parquet(version)
-    current = os.path.join(root, "current")
-    spark.read.parquet(version).write.mode("overwrite").parquet(current)
-    return current
+    version = os.path.join(root, f"batch_id={batch_id}")
+    new_map.withColumn("label_id", F.xxhash64("business_or_person")).write.mode("overwrite").parquet(version)
+    return version
+
+
+def read_merchant_map(spark: SparkSession, root: str) -> DataFrame | None:
+    """The latest complete map under ``root``, as a ``merchant_labels`` table; None without one."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(root, "*", "_SUCCESS"))
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    if not found:
+        return None
+    latest = max(found, key=lambda status: (status.getModificationTime(), status.getPath().toString()))
+    return spark.read.parquet(latest.getPath().getParent().toString())
 
 
 def write_card_backup(batch: DataFrame, backups: str, run_date: str, batch_id: str,
@@ -101,7 +111,9 @@ def run_card_ingest(spark: SparkSession, t: InputTables, paths: OutputPaths, run
     _write_report(statements.statement_violations(files, rows), paths.report("violations", batch_id))
     _write_report(statements.rejected_files(files, rows), paths.report("quarantine", batch_id))
 
-    clean = statements.clean_statements(files, rows)
+    # Every later step reads the clean rows from here instead of the inbox.
+    clean = _write_report(statements.with_sequence(statements.clean_statements(files, rows)),
+                          paths.report("clean", batch_id))
     _write_report(
         labels.review_queue(clean, t.merchant_labels, t.classifier_answers, t.label_overrides,
                             t.categories),
@@ -111,7 +123,7 @@ def run_card_ingest(spark: SparkSession, t: InputTables, paths: OutputPaths, run
                                           t.label_overrides, t.categories),
         paths.merchant_map, batch_id)
 
-    batch = jobs.card_batch(t)
+    batch = jobs.card_batch(t, clean)
     if batch.isEmpty():
         return CardIngestResult(None, 0, [])
     backup = write_card_backup(batch, paths.backups, run_date, batch_id, t.categories)
@@ -150,7 +162,7 @@ def run_consolidation(spark: SparkSession, t: InputTables, paths: OutputPaths, r
     flat = cash.flatten_records(t.cash_responses)
     clean_path = paths.report("cash_clean", batch_id)
     _write_report(cash.clean_cash(flat, t.categories), clean_path)
-    incoming = ledger.ranked_cash_rows(spark.read.parquet(clean_path), 1)
+    incoming = ledger.ranked_cash_rows(spark.read.parquet(clean_path), 1, last_record_wins=True)
     batch = jobs.card_batch(t)
     if not batch.isEmpty():
         backup = write_card_backup(batch, paths.backups, run_date, batch_id, t.categories)

@@ -407,7 +407,7 @@ CASH_RECORD_INGEST_SQL = _with(_CASH_CTES) + f"""
 SELECT {_LEDGER_COLS} FROM (
   SELECT *, row_number() OVER (
       PARTITION BY date, business_or_person_original, debit, sequence
-      ORDER BY pr, fetched_at DESC, response_id DESC, pos DESC) AS rn
+      ORDER BY pr, fetched_at DESC, response_id DESC, pos) AS rn
   FROM (SELECT {_LEDGER_COLS}, 0 AS pr, fetched_at, response_id, pos FROM cash
         UNION ALL
         SELECT *, 1, NULL, NULL, NULL FROM ({_STORED}))) WHERE rn = 1"""
