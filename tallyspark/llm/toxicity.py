@@ -69,10 +69,11 @@ def fit(labelled: DataFrame, passes: int = 6) -> np.ndarray:
     z, n = np.zeros(size), np.zeros(size)
     for _ in range(passes):
         steps = (rows.groupBy("shard").applyInPandas(_shard_pass(z, n), "at long, z double, n double")
-                 .groupBy("at").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toPandas())
+                 .groupBy("at").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow())
         z, n = z.copy(), n.copy()
-        z[steps["at"]] += steps["z"] / SHARDS
-        n[steps["at"]] += steps["n"] / SHARDS
+        at = steps["at"].to_numpy()
+        z[at] += steps["z"].to_numpy() / SHARDS
+        n[at] += steps["n"].to_numpy() / SHARDS
     return _weights(z, n).astype(np.float32)
 
 
