@@ -42,12 +42,12 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10,
-                        min_words: int = 3) -> DataFrame:
+                        min_words: int = 1) -> DataFrame:
     """All documents, without lines that stand on at least ``min_sites`` different sites.
 
     A line's first place in the corpus (smallest ``doc_id``, then line) keeps it, so
     nothing is lost altogether. Lines are compared without white space at their ends;
-    those under ``min_words`` words always stay. The columns are those of ``docs``
+    blank ones, and those under ``min_words`` words, always stay. The columns are those of ``docs``
     with ``text`` rewritten, then ``n_lines`` and ``n_removed``.
 
     Every row stays, with an empty text if all its lines go. Null texts stay null
