@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 SPAN = 8
-#: Positions of the span that count, for each mask. No shift of one mask lies on the other.
-MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 5, 7))
+#: Positions of the span that count, for each mask. However the replaced fifth of a passage's
+#: words is spread, one mask fits between them.
+MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 5, 7), (0, 1, 3, 4, 5), (1, 4, 5, 6, 7))
 #: Seeds of the evaluation set are broadcast up to this many rows (under 100 MB), else shuffled.
 BROADCAST_ROWS = 2_000_000
 
