@@ -161,23 +161,38 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     """(doc_id, bits, component_id) for each document.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links of at
-    most ``radius`` differing bits, the document itself included. Texts without
+    most ``radius`` differing bits, the document itself included; it is null if no
+    document there has a ``doc_id``. Texts without
     words share the fingerprint 0. A repeated ``doc_id`` gives as many rows; an
     empty table gives none; other columns are ignored.
     """
     marks = cut_lineage(fingerprints(docs, shingle))
-    points = marks.groupBy("bits").agg(F.min("doc_id").alias("node"))
-    points = cut_lineage(points)
-    stars = component_stars(near_links(points, radius))
-    groups = points.join(stars, "node", "left").select(
-        "bits", F.coalesce("component", "node").alias("component_id"))
-    return marks.join(groups, "bits").select("doc_id", "bits", "component_id")
+    return marks.join(_fingerprint_groups(marks, radius), "bits").select("doc_id", "bits", "component_id")
+
+
+def _fingerprint_groups(marks: DataFrame, radius: int) -> DataFrame:
+    """(bits, component_id) for each different fingerprint."""
+    points = cut_lineage(marks.groupBy("bits").agg(F.min("doc_id").alias("first")))
+    stars = component_stars(near_links(points.select(F.col("bits").alias("node"), "bits"), radius))
+    parts = points.join(stars.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("part"))
+    lowest = parts.groupBy("part").agg(F.min("first").alias("component_id"))
+    return parts.join(lowest, "part").select("bits", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """One document of each group, the one with the smallest ``doc_id``, with all its columns.
 
     Rows that repeat this ``doc_id`` stay, since nothing tells which of them to keep.
+    So do rows without ``doc_id``, unless their group has a document with one.
     """
-    first = near_duplicate_groups(docs, shingle, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    marks = cut_lineage(fingerprints(docs, shingle))
+    groups = cut_lineage(_fingerprint_groups(marks, radius))
+    first = marks.join(groups, "bits").where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    # Rows without doc_id are known by a hash of their text.
+    nameless = docs.where(F.col("doc_id").isNull())
+    texts = fingerprints(nameless.select(F.xxhash64("text").alias("doc_id"), "text"), shingle)
+    alone = (texts.join(groups.where(F.col("component_id").isNull()), "bits")
+             .select(F.col("doc_id").alias("_text")).distinct())
+    return named.unionByName(nameless.join(alone, F.xxhash64("text") == F.col("_text"), "left_semi"))
