@@ -37,7 +37,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(content)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._pieces: dict[str, bytes] = {"": b""}
