@@ -11,7 +11,9 @@ from tallyspark.schemas import AMOUNT
 _STRICT_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _DIGITS_ONLY = r"^[0-9]+\z"
-_OVER_TWO_DECIMALS = r"^[+-]?[0-9]*\.[0-9]{3,}\z"
+_PLAIN_OVER_TWO_DECIMALS = r"^[+-]?[0-9]*\.[0-9]{3,}\z"
+# Digits before and after the point, and the power of ten.
+_WITH_EXPONENT = r"^[+-]?([0-9]*)(?:\.([0-9]*))?[eE]([+-]?[0-9]+)\z"
 
 
 def _col(c) -> Column:
@@ -39,5 +41,21 @@ def parse_whole_number(c) -> Column:
 
 
 def has_more_than_two_decimals(c) -> Column:
-    """True for number text such as '3.005' that a cent amount cannot hold."""
-    return F.coalesce(_col(c).rlike(_OVER_TWO_DECIMALS), F.lit(False))
+    """True for number text such as '3.005' or '5e-4' that a cent amount cannot hold exactly.
+
+    An exponent moves the point: '1.25e1' is 12.5 and passes, '1.2345e1' does not.
+    """
+    c = _col(c)
+    whole, fraction, power = (F.regexp_extract(c, _WITH_EXPONENT, k) for k in (1, 2, 3))
+    digits = F.concat(whole, fraction)
+    closing_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    decimals = F.length(fraction) - closing_zeros - power.try_cast("bigint")
+    exact = (F.rtrim(digits, F.lit("0")) == "") | F.coalesce(decimals <= 2, F.lit(False))
+    return F.coalesce(
+        F.when(c.rlike(_WITH_EXPONENT), ~exact).otherwise(c.rlike(_PLAIN_OVER_TWO_DECIMALS)), F.lit(False))
+
+
+def exceeds_ledger_amount(c) -> Column:
+    """True for number text whose value is too large for a ledger amount."""
+    c = _col(c)
+    return c.isNotNull() & c.try_cast(AMOUNT).isNull()
