@@ -16,7 +16,7 @@ with the data and are left to adaptive execution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tallyspark.functions import normalize_label
 
@@ -124,6 +124,49 @@ def resolve_labels(merchant_labels: DataFrame, answers: DataFrame, overrides: Da
         "business_or_person", "b.category", "b.source")
 
 
+def label_periods(merchant_labels: DataFrame, answers: DataFrame, overrides: DataFrame,
+                  categories: DataFrame) -> DataFrame:
+    """Which label each merchant has from when until when, as answers and typed labels come in.
+
+    Returns (business_or_person, first, starts, ends, category, source): ``first`` is the
+    merchant's first labelled moment, ``ends`` is exclusive and null for the last period.
+    The stored map counts from the beginning of time, an answer until a person types a
+    label. A merchant has a period for each label that people typed, so the window over
+    them stays small however many rows the merchant has.
+    """
+    typed = match_category(overrides, "category", categories).where(F.col("valid_category").isNotNull()) \
+        .groupBy("business_or_person", F.col("entered_at").alias("starts")) \
+        .agg(F.max_by("valid_category", "override_id").alias("category"))
+    first_typed = typed.groupBy("business_or_person").agg(F.min("starts").alias("typed_from"))
+    mapped = map_labels(merchant_labels, categories).select(
+        "business_or_person", F.lit("0001-01-01").cast("timestamp").alias("starts"), "category",
+        F.lit(SOURCE_MAP).alias("source"))
+    answered = (accepted_answers(answers, categories)
+                .join(mapped, "business_or_person", "left_anti").join(first_typed, "business_or_person", "left")
+                .where(F.col("typed_from").isNull() | (F.col("answered_at") < F.col("typed_from")))
+                .select("business_or_person", F.col("answered_at").alias("starts"), "category",
+                        F.lit(SOURCE_CLASSIFIER).alias("source")))
+    own = Window.partitionBy("business_or_person").orderBy("starts")
+    return (mapped.unionByName(answered).unionByName(typed.withColumn("source", F.lit(SOURCE_OVERRIDE)))
+            .select("business_or_person", F.first("starts").over(own).alias("first"), "starts",
+                    F.lead("starts").over(own).alias("ends"), "category", "source"))
+
+
+def release_rows(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """Rows with the moment from which their merchant has a label, and the label at that moment.
+
+    ``rows`` have ``business_or_person`` and ``received_at``; ``released_at``, ``category``
+    and ``source`` are added and null for merchants that never get a label. Exactly one
+    period holds a row's moment, so the row count is kept.
+    """
+    merchant = F.col("p.business_or_person")
+    moment = F.greatest("received_at", "p.first")
+    met = ((F.col("r.business_or_person") == merchant) & (moment >= F.col("p.starts"))
+           & (F.col("p.ends").isNull() | (moment < F.col("p.ends"))))
+    return rows.alias("r").join(periods.alias("p"), met, "left").select(
+        "r.*", F.when(merchant.isNotNull(), moment).alias("released_at"), "p.category", "p.source")
+
+
 def label_card_rows(card_rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Attach the resolved label and its source to card rows (row count kept).
 

@@ -158,12 +158,11 @@ def relabel(history: DataFrame, labels: DataFrame) -> DataFrame:
         *LEDGER_COLUMNS, "previous_category")
 
 
-def ledger_violations(ledger: DataFrame, categories: DataFrame) -> DataFrame:
-    """Every ledger-contract rule a ledger row breaks, one row per broken rule.
+def with_broken_rules(ledger: DataFrame, categories: DataFrame) -> DataFrame:
+    """Ledger rows with ``broken``, the array of contract rules that each one breaks.
 
     Rules: required columns non-null, the date starts with a real yyyy-MM-dd,
     the category is exactly a listed category, and sequence is at least 1.
-    Rows are identified by their history key.
     """
     cats = category_set(categories)
     checked = ledger.join(cats, F.col("category") == F.col("valid_category"), "left")
@@ -183,7 +182,15 @@ def ledger_violations(ledger: DataFrame, categories: DataFrame) -> DataFrame:
               F.col("category").isNotNull() & F.col("valid_category").isNull()),
         check("sequence", "range", F.col("sequence") < 1),
     ]
-    return checked.select(*HISTORY_KEY, F.inline(F.array_compact(F.array(*checks))))
+    return checked.withColumn("broken", F.array_compact(F.array(*checks))).drop("valid_category")
+
+
+def ledger_violations(ledger: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every ledger-contract rule a ledger row breaks, one row per broken rule.
+
+    Rows are identified by their history key.
+    """
+    return with_broken_rules(ledger, categories).select(*HISTORY_KEY, F.inline("broken"))
 
 
 def category_enrich(ledger: DataFrame, categories: DataFrame) -> DataFrame:

@@ -33,8 +33,11 @@ def train_and_predict(examples: DataFrame, to_score: DataFrame) -> DataFrame:
     """Fit on ``examples`` (text, category) and predict for ``to_score`` (key, text).
 
     Returns key, category (always one of the training labels) and score, the
-    model's probability of that category.
+    model's probability of that category. Without examples both are null.
     """
+    if examples.isEmpty():
+        return to_score.select("key", F.lit(None).cast("string").alias("category"),
+                               F.lit(None).cast("double").alias("score"))
     index = StringIndexer(inputCol="category", outputCol="label").fit(examples)
     model = category_pipeline().fit(index.transform(examples))
     labels = index.labels

@@ -3,7 +3,7 @@
 The inbox is described by two tables: ``statement_files`` (one row per file:
 name, first line, arrival time) and ``statement_rows`` (one row per data line,
 fields already bound to columns by header name). The CSV inbox reader in
-``tallyspark.sources.statement_inbox`` produces the same two tables from real
+``tallyspark.sources.files`` produces the same two tables from real
 files.
 
 Scale notes. Validation and cleaning are narrow row-wise expressions over one

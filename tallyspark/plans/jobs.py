@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tallyspark.operators import (
     audits, cash, labels, ledger, model, reports, similarity, sketches, statements,
 )
+from tallyspark.operators.components import cut_lineage
 from tallyspark.schemas import LEDGER_COLUMNS
 from tallyspark.sources.tables import InputTables
 
@@ -236,6 +237,16 @@ def merchant_map_update(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.merchant_labels, t.classifier_answers, t.label_overrides, t.categories)
 
 
+def pending_row_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each clean card row got a label, as statements, answers and typed labels came in."""
+    t = _t(spark, tables_dir)
+    arrived = t.statement_files.select(F.col("file_name").alias("source_file"), "received_at")
+    rows = statements.clean_statements(t.statement_files, t.statement_rows).join(arrived, "source_file").select(
+        "source_file", "line_no", "business_or_person", "received_at")
+    return labels.release_rows(rows, labels.label_periods(
+        t.merchant_labels, t.classifier_answers, t.label_overrides, t.categories))
+
+
 def card_batch(t: InputTables, clean: DataFrame | None = None) -> DataFrame:
     """Labelled clean card rows with their occurrence numbers, before any dedup.
 
@@ -412,8 +423,9 @@ def merchant_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("business_or_person_original").alias("text"))
     mapped = labels.map_labels(t.merchant_labels, t.categories).select(
         "business_or_person", F.col("category").alias("map_category"), "label_id")
-    keyed = merchants.join(mapped, "business_or_person", "left").withColumn(
-        "holdout", F.coalesce(F.col("label_id") % 5 == 0, F.lit(False)))
+    # Fitting reads the merchants several times, so the statements are reduced to them once.
+    keyed = cut_lineage(merchants.join(mapped, "business_or_person", "left").withColumn(
+        "holdout", F.coalesce(F.col("label_id") % 5 == 0, F.lit(False))))
     examples = keyed.where(F.col("map_category").isNotNull() & ~F.col("holdout")).select(
         "text", F.col("map_category").alias("category"))
     scored = model.train_and_predict(

@@ -17,14 +17,17 @@ and every later action sees the same rows.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tallyspark.operators import cash, labels, ledger, statements
-from tallyspark.plans import jobs
-from tallyspark.schemas import LEDGER_COLUMNS
-from tallyspark.sources.ledger_store import LedgerStore, require_valid
+from tallyspark.operators.classify import classify_merchants
+from tallyspark.plans import export, jobs
+from tallyspark.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
+from tallyspark.sources.ledger_store import LedgerStore, delete_path, path_exists, write_checked
 from tallyspark.sources.tables import InputTables
 
 
@@ -90,17 +93,55 @@ def write_card_backup(batch: DataFrame, backups: str, run_date: str, batch_id: s
                       categories: DataFrame) -> str:
     """Validate the card batch and write it under import_date=/batch_id= folders.
 
-    Dynamic partition overwrite keeps every other backup, including earlier
-    runs of the same day.
+    The rows are checked on their way into a staging folder, so an invalid batch never
+    becomes a backup. Dynamic partition overwrite keeps every other backup, including
+    earlier runs of the same day.
     """
-    require_valid(batch, categories)
-    stamped = batch.withColumn("import_date", F.date_format(F.to_date(F.lit(run_date)), "yyyy-MM-dd")) \
-                   .withColumn("batch_id", F.lit(batch_id))
+    stage = os.path.join(backups, f"_staging-{uuid.uuid4().hex}")
+    stamped = write_checked(batch, categories, stage) \
+        .withColumn("import_date", F.date_format(F.to_date(F.lit(run_date)), "yyyy-MM-dd")) \
+        .withColumn("batch_id", F.lit(batch_id))
     (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("import_date", "batch_id").parquet(backups))
+    delete_path(batch.sparkSession, stage)
     return os.path.join(backups, f"import_date={run_date}", f"batch_id={batch_id}")
 
 
+BACKUP_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [
+    T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType())])
+
+
+def write_dated_backups(batch: DataFrame, backups: str, categories: DataFrame) -> None:
+    """Write card rows with an ``import_date`` column as one CSV backup for each date.
+
+    Text is kept exactly: spaces and line breaks stay, and an empty text differs from
+    a null. Each row carries its file and line, which decide between copies of a charge.
+    """
+    stage = os.path.join(backups, f"_staging-{uuid.uuid4().hex}")
+    columns = [f.name for f in BACKUP_SCHEMA]
+    staged = write_checked(batch.select(*columns, "import_date"), categories, stage)
+    (staged.hint("rebalance", "import_date").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").options(**export.WRITE_OPTIONS)
+        .partitionBy("import_date").csv(backups))
+    delete_path(batch.sparkSession, stage)
+
+
+def restore_ledger(spark: SparkSession, backups: str) -> DataFrame:
+    """The card ledger from dated backups alone, with the ``import_date`` each row came from.
+
+    The latest backup that holds a history key gives its row; within one backup the
+    smallest file name, then the first line. Without any backup the ledger is empty.
+    """
+    schema = T.StructType(BACKUP_SCHEMA.fields + [T.StructField("import_date", T.StringType())])
+    if path_exists(spark, backups):
+        rows = spark.read.options(**export.READ_OPTIONS).schema(schema).csv(backups)
+    else:
+        rows = spark.createDataFrame([], schema)
+    latest_first = -F.unix_date(F.to_date("import_date"))
+    return ledger.keep_first(rows, [latest_first, F.col("source_file"), F.col("line_no")],
+                             keep=[*LEDGER_COLUMNS, "import_date"]).select(*LEDGER_COLUMNS, "import_date")
+
+
 def run_card_ingest(spark: SparkSession, t: InputTables, paths: OutputPaths, run_date: str,
                     batch_id: str, create_if_missing: bool = False) -> CardIngestResult:
     """Ingest every statement of the inbox tables and merge the batch into the ledger."""
@@ -129,7 +170,7 @@ def run_card_ingest(spark: SparkSession, t: InputTables, paths: OutputPaths, run
     backup = write_card_backup(batch, paths.backups, run_date, batch_id, t.categories)
     written = spark.read.parquet(backup)
     months = store.merge(ledger.ranked_card_rows(written, 0), demote_to=1, categories=t.categories)
-    return CardIngestResult(written, written.count(), sorted(r[0] for r in months.collect()))
+    return CardIngestResult(written, written.count(), months)
 
 
 @dataclass
@@ -139,8 +180,13 @@ class CashIngestResult:
 
 
 def run_cash_ingest(spark: SparkSession, t: InputTables, paths: OutputPaths, batch_id: str,
-                    create_if_missing: bool = False) -> CashIngestResult:
-    """Read every saved response, report what is unreadable or invalid, merge the rest."""
+                    create_if_missing: bool = False, keep_origin: bool = False) -> CashIngestResult:
+    """Read every saved response, report what is unreadable or invalid, merge the rest.
+
+    With ``keep_origin`` the stored rows of earlier cash ingests keep their response and
+    place, so the latest fetch of a charge wins over all runs and ``cash_ledger`` can tell
+    where each row came from. Without it, every row of this run beats every stored one.
+    """
     store = _ensure_store(spark, t, paths, create_if_missing)
     _write_report(cash.response_summary(t.cash_responses).where(~F.col("valid")),
                   paths.report("cash_unreadable", batch_id))
@@ -151,8 +197,20 @@ def run_cash_ingest(spark: SparkSession, t: InputTables, paths: OutputPaths, bat
     clean = spark.read.parquet(clean_path)
     if clean.isEmpty():
         return CashIngestResult(0, [])
-    months = store.merge(ledger.ranked_cash_rows(clean, 0), demote_to=1, categories=t.categories)
-    return CashIngestResult(clean.count(), sorted(r[0] for r in months.collect()))
+    months = store.merge(ledger.ranked_cash_rows(clean, 0), demote_to=None if keep_origin else 1,
+                         categories=t.categories)
+    return CashIngestResult(clean.count(), months)
+
+
+def cash_ledger(store: LedgerStore) -> DataFrame:
+    """The stored ledger with the response and place that each cash row was ingested from.
+
+    Both are null for rows that were there before the cash ingests.
+    """
+    fetched = F.col("_k2").isNotNull()
+    return store.read_ranked().select(
+        *LEDGER_COLUMNS, F.when(fetched, -F.col("_k2")).alias("response_id"),
+        F.when(fetched, F.col("_k3")).cast("int").alias("pos"))
 
 
 def run_consolidation(spark: SparkSession, t: InputTables, paths: OutputPaths, run_date: str,
@@ -167,5 +225,20 @@ def run_consolidation(spark: SparkSession, t: InputTables, paths: OutputPaths, r
     if not batch.isEmpty():
         backup = write_card_backup(batch, paths.backups, run_date, batch_id, t.categories)
         incoming = ledger.ranked_card_rows(spark.read.parquet(backup), 0).unionByName(incoming)
-    months = store.merge(incoming, demote_to=2, categories=t.categories)
-    return sorted(r[0] for r in months.collect())
+    return store.merge(incoming, demote_to=2, categories=t.categories)
+
+
+def run_classifier(spark: SparkSession, requests: DataFrame, categories: DataFrame,
+                   classify: Callable[[str, str, str], str | None], folder: str) -> DataFrame:
+    """Ask the classifier once about every requested merchant; the stored replies with their category.
+
+    Replies are logged and stored under ``folder``. A run that was broken off goes on where
+    it stopped when it is started again with the same folder. ``category`` is null where
+    the reply is not a category.
+    """
+    replies = os.path.join(folder, "replies")
+    if not path_exists(spark, os.path.join(replies, "_SUCCESS")):
+        (classify_merchants(requests, categories, classify, log_folder=os.path.join(folder, "log"))
+         .write.mode("overwrite").parquet(replies))
+    return labels.match_category(spark.read.parquet(replies), "answer", categories).select(
+        "business_or_person", "description", "answer", "error", F.col("valid_category").alias("category"))

@@ -588,6 +588,73 @@ SELECT month, n_rows, n_override, n_map, n_classifier, n_pending,
   FROM clean c LEFT JOIN resolved r ON c.business_or_person = r.bp GROUP BY 1)"""
 
 
+PENDING_ROW_RELEASE_SQL = _with(_STATEMENT_CTES, _LABEL_CTES).rstrip() + f"""
+, typed AS (
+  SELECT o.business_or_person AS bp, c.category, o.entered_at, o.override_id
+  FROM label_overrides o JOIN cats c ON {_norm('o.category')} = c.category
+),
+waiting AS (
+  SELECT s.source_file, s.line_no, s.business_or_person, f.received_at,
+         CASE WHEN m.bp IS NOT NULL THEN f.received_at
+              ELSE greatest(f.received_at, least(t.entered_at, a.answered_at)) END AS moment,
+         m.category AS map_category, a.category AS answer_category,
+         m.bp IS NULL AND t.bp IS NULL AND a.bp IS NULL AS never
+  FROM clean s JOIN statement_files f ON s.source_file = f.file_name
+  LEFT JOIN map_label m ON s.business_or_person = m.bp
+  LEFT JOIN (SELECT bp, min(entered_at) AS entered_at FROM typed GROUP BY bp) t ON s.business_or_person = t.bp
+  LEFT JOIN answer_label a ON s.business_or_person = a.bp
+),
+moments AS (
+  SELECT w.business_or_person AS bp, w.moment, arg_max(t.category, (t.entered_at, t.override_id)) AS category
+  FROM (SELECT DISTINCT business_or_person, moment FROM waiting WHERE NOT never) w
+  JOIN typed t ON t.bp = w.business_or_person AND t.entered_at <= w.moment GROUP BY ALL
+)
+SELECT w.source_file, w.line_no, w.business_or_person, w.received_at,
+       CASE WHEN NOT never THEN w.moment END AS released_at,
+       coalesce(o.category, w.map_category, CASE WHEN NOT never THEN w.answer_category END) AS category,
+       CASE WHEN o.category IS NOT NULL THEN 'override' WHEN w.map_category IS NOT NULL THEN 'map'
+            WHEN w.answer_category IS NOT NULL THEN 'classifier' END AS source
+FROM waiting w LEFT JOIN moments o ON o.bp = w.business_or_person AND o.moment = w.moment"""
+
+LEDGER_RESTORE_SQL = _with(_STATEMENT_CTES, _LABEL_CTES, _BATCH_CTE) + f"""
+SELECT {_LEDGER_COLS}, import_date FROM (
+  SELECT b.*, strftime(f.received_at, '%Y-%m-%d') AS import_date,
+         row_number() OVER (PARTITION BY date, business_or_person_original, debit, sequence
+                            ORDER BY strftime(f.received_at, '%Y-%m-%d') DESC, source_file, line_no) AS rn
+  FROM batch b JOIN statement_files f ON b.source_file = f.file_name) WHERE rn = 1"""
+
+LEDGER_MONTH_REWRITE_SQL = _with(_STATEMENT_CTES, _LABEL_CTES, _BATCH_CTE) + """
+, first_seen AS (
+  SELECT date, business_or_person_original, debit, sequence, min(year) AS year FROM (
+    SELECT date, business_or_person_original, debit, sequence, 0 AS year FROM ledger_history
+    UNION ALL
+    SELECT date, business_or_person_original, debit, sequence, year(f.received_at)
+    FROM batch b JOIN statement_files f ON b.source_file = f.file_name) GROUP BY ALL
+),
+part_keys AS (
+  SELECT DISTINCT year(f.received_at) AS import_year, date, business_or_person_original, debit, sequence
+  FROM batch b JOIN statement_files f ON b.source_file = f.file_name
+),
+changes AS (
+  SELECT p.import_year, substr(p.date, 1, 7) AS month,
+         count(*) FILTER (s.year = p.import_year) AS n_added,
+         count(*) FILTER (s.year < p.import_year) AS n_replaced
+  FROM part_keys p JOIN first_seen s ON p.date = s.date
+   AND p.business_or_person_original = s.business_or_person_original
+   AND p.debit IS NOT DISTINCT FROM s.debit AND p.sequence = s.sequence
+  GROUP BY ALL
+),
+sizes AS (
+  SELECT y.import_year, substr(s.date, 1, 7) AS month, count(*) AS n_rows
+  FROM (SELECT DISTINCT import_year FROM part_keys) y JOIN first_seen s ON s.year <= y.import_year
+  GROUP BY ALL
+)
+SELECT z.import_year, z.month, c.month IS NOT NULL AS rewritten,
+       CASE WHEN c.month IS NULL THEN true END AS identical,
+       coalesce(c.n_added, 0) AS n_added, coalesce(c.n_replaced, 0) AS n_replaced, z.n_rows
+FROM sizes z LEFT JOIN changes c ON c.import_year = z.import_year AND c.month = z.month"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     out = {}

@@ -8,16 +8,16 @@ pipeline there with all its reports, backups and merges.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tallyspark.functions import month_text
 from tallyspark.operators import labels, ledger, statements
-from tallyspark.operators.classify import classifier_prompts
+from tallyspark.operators.components import cut_lineage
 from tallyspark.plans import export, jobs, pipelines
-from tallyspark.schemas import LEDGER_COLUMNS
+from tallyspark.schemas import HISTORY_KEY, LEDGER_COLUMNS
 from tallyspark.session import scratch_path
-from tallyspark.sources.ledger_store import LedgerStore, require_valid
+from tallyspark.sources.ledger_store import LedgerStore, path_exists, write_checked
 from tallyspark.sources.tables import InputTables
 
 RUN_DATE, BATCH_ID = "2025-01-01", "batch-0001"
@@ -85,39 +85,71 @@ def ledger_relabel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give stored card rows today's labels; the ledger as validated and written."""
     t = InputTables(spark, tables_dir)
     relabelled = ledger.relabel(t.ledger_history, jobs.merchant_map_update(spark, tables_dir))
-    require_valid(relabelled, t.categories)
-    target = scratch_path(spark, "relabelled-ledger")
-    relabelled.write.parquet(target)
-    return spark.read.parquet(target)
+    return write_checked(relabelled, t.categories, scratch_path(spark, "relabelled-ledger"))
 
 
-def recorded_replies(answers: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A classifier that repeats each merchant's earliest recorded reply or failure."""
-    first = answers.groupBy("business_or_person").agg(
-        F.min_by(F.struct("answer", "error"), F.struct("answered_at", "answer_id")).alias("reply"))
+def _dated_card_batch(t: InputTables) -> DataFrame:
+    """The card batch with the UTC date on which each row's statement arrived."""
+    arrived = t.statement_files.select(
+        F.col("file_name").alias("source_file"), F.date_format("received_at", "yyyy-MM-dd").alias("import_date"))
+    return jobs.card_batch(t).join(arrived, "source_file")
 
-    def ask(prompts: DataFrame) -> DataFrame:
-        error = F.when(F.col("reply").isNull(), "unknown merchant").otherwise(F.col("reply.error"))
-        return prompts.join(first, "business_or_person", "left").select(
-            "business_or_person", "description",
-            F.when(error.isNull(), F.col("reply.answer")).alias("answer"), error.alias("error"))
 
-    return ask
+def ledger_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back up the card batch of every arrival date, then rebuild the ledger from the backups alone.
+
+    Shows that the backups suffice to recover from a lost ledger. The rebuilt ledger is
+    validated while it is written.
+    """
+    t, backups = InputTables(spark, tables_dir), _fresh_paths(spark).backups
+    pipelines.write_dated_backups(_dated_card_batch(t), backups, t.categories)
+    return write_checked(pipelines.restore_ledger(spark, backups), t.categories,
+                         scratch_path(spark, "restored-ledger"))
 
 
-def classifier_run(spark: SparkSession, tables_dir: str,
-                   ask: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Ask the classifier once about every unlabelled merchant; the stored replies with their category.
+def ledger_month_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the card batch year by year of arrival; what each merge did to each month of the store.
 
-    ``ask`` turns prompts (merchant, description, instructions) into rows with
-    ``answer`` and ``error``; without it the recorded answers are repeated.
+    ``identical`` compares the names and bytes of a month's files before and after a merge
+    that did not touch it. The number of merges and months is bounded by the calendar.
     """
-    t = InputTables(spark, tables_dir)
-    prompts = classifier_prompts(jobs.classifier_requests(spark, tables_dir), t.categories)
-    target = scratch_path(spark, "classifier-replies")
-    (ask or recorded_replies(t.classifier_answers))(prompts).write.parquet(target)
-    return labels.match_category(spark.read.parquet(target), "answer", t.categories).select(
-        "business_or_person", "description", "answer", "error", F.col("valid_category").alias("category"))
+    t, store = InputTables(spark, tables_dir), LedgerStore(spark, _fresh_paths(spark).ledger)
+    store.create(t.ledger_history)
+    batch, report = scratch_path(spark, "card-batch"), scratch_path(spark, "month-report")
+    (_dated_card_batch(t).withColumn("import_year", F.substring("import_date", 1, 4).cast("int"))
+     .write.partitionBy("import_year").parquet(batch))
+    schema = ("month string, rewritten boolean, identical boolean, n_added bigint, n_replaced bigint, "
+              "n_rows bigint, import_year int")
+    years = t.statement_files.select(F.year("received_at")).distinct().collect()
+    parts = spark.read.schema(jobs.card_batch(t).schema.add("import_year", "integer")).parquet(batch)
+    digests = None
+    for year in sorted(row[0] for row in years if row[0] is not None):
+        part = parts.where(F.col("import_year") == year)
+        folder = os.path.join(report, f"import_year={year}")
+        if digests is None:
+            digests = store.month_digests().collect()
+        keys = part.select(month_text("date").alias("month"), *HISTORY_KEY, F.lit(1).alias("new")).distinct()
+        held = store.read_ranked().select(month_text("date").alias("month"), *HISTORY_KEY, F.lit(0).alias("new"))
+        met = keys.unionByName(held).groupBy("month", *HISTORY_KEY).agg(
+            F.max("new").alias("new"), F.min("new").alias("old"))
+        changes = cut_lineage(met.where("new = 1").groupBy("month").agg(
+            F.sum("old").alias("n_added"), F.sum(1 - F.col("old")).alias("n_replaced")))
+        if not store.merge(ledger.ranked_card_rows(part, 0), demote_to=1, categories=t.categories):
+            continue
+        before = spark.createDataFrame(digests, "month string, before string")
+        digests = store.month_digests().collect()
+        after = spark.createDataFrame(digests, "month string, after string")
+        rows = store.read_ranked().groupBy(month_text("date").alias("month")).agg(F.count(F.lit(1)).alias("n_rows"))
+        rewritten = F.col("n_added").isNotNull()
+        (rows.join(changes, "month", "left").join(before, "month", "left").join(after, "month", "left").select(
+            "month", rewritten.alias("rewritten"),
+            F.when(~rewritten, F.col("before").eqNullSafe(F.col("after"))).alias("identical"),
+            F.coalesce("n_added", F.lit(0)).alias("n_added"), F.coalesce("n_replaced", F.lit(0)).alias("n_replaced"),
+            "n_rows").write.parquet(folder))
+    if digests is None or not path_exists(spark, report):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(report).select(
+        "import_year", "month", "rewritten", "identical", "n_added", "n_replaced", "n_rows")
 
 
 def label_memory_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,5 +182,7 @@ def label_memory_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         earlier = saved.select("business_or_person", "category", "source").join(learned, "business_or_person", "left_anti")
         pipelines.save_merchant_map(spark, earlier.unionByName(learned), root, f"{year:04d}")
         saved = pipelines.read_merchant_map(spark, root)
+    if not path_exists(spark, report):
+        return spark.createDataFrame([], schema).select("run_year", "business_or_person", "category", "source", "n_rows")
     return spark.read.schema(schema).parquet(report).select(
         "run_year", "business_or_person", "category", "source", "n_rows")

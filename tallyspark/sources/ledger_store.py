@@ -5,23 +5,27 @@ ledger columns plus its merge rank (``_src``, ``_file``, ``_k1``..``_k3``), so
 a later merge can decide winners by provenance rather than by arrival.
 
 A merge only touches the months its incoming rows fall in: the history key
-contains the date, so a key never spans two months. The store is read with a
-semi-join on those months, which Spark turns into partition pruning; the merged
-months are written to a staging folder first and only then published over the
-live partitions with dynamic partition overwrite. A failed validation or a
-crash before publishing leaves the live ledger as it was, and because the
-merge is a deterministic keep-first, replaying it after a partial publish gives
-the same result.
+contains the date, so a key never spans two months. Those months are literals in
+the filter on the store, which prunes its folders. The merged months are written
+to a staging folder first and only then published over the live partitions with
+dynamic partition overwrite. A failed validation or a crash before publishing
+leaves the live ledger as it was, and because the merge is a deterministic
+keep-first, replaying it after a partial publish gives the same result.
+
+The ledger contract is checked while rows are written: the writing job itself
+counts broken rules (``CheckedRows``), so neither a batch nor a merge result is
+read again just to validate it.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from tallyspark.functions import month_text
-from tallyspark.operators.ledger import keep_first, ledger_violations, ranked_stored_rows
+from tallyspark.operators.ledger import keep_first, ledger_violations, ranked_stored_rows, with_broken_rules
 from tallyspark.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 RANK_COLUMNS = ["_src", "_file", "_k1", "_k2", "_k3"]
@@ -55,6 +59,12 @@ class LedgerValidationError(ValueError):
         super().__init__(f"{sum(counts.values())} ledger contract violations: {counts}")
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def require_valid(rows: DataFrame, categories: DataFrame) -> None:
     """Raise ``LedgerValidationError`` if any row breaks a rule."""
     violations = ledger_violations(rows.select(*LEDGER_COLUMNS), categories)
@@ -64,6 +74,42 @@ def require_valid(rows: DataFrame, categories: DataFrame) -> None:
         raise LedgerValidationError(violations, counts)
 
 
+class CheckedRows:
+    """Rows whose broken contract rules are counted by the job that reads them.
+
+    Use ``rows`` in exactly one action, then call ``require_valid``. Only if a rule
+    was broken are rows read again, to say which.
+    """
+
+    def __init__(self, rows: DataFrame, categories: DataFrame):
+        self._plain, self._categories, self._seen = rows, categories, Observation()
+        self.rows = with_broken_rules(rows, categories).observe(
+            self._seen, F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.size("broken") > 0).alias("broken")).drop("broken")
+
+    @property
+    def count(self) -> int:
+        """Number of rows the action read."""
+        return self._seen.get["rows"]
+
+    def require_valid(self) -> None:
+        """Raise ``LedgerValidationError`` if any row broke a rule."""
+        if self._seen.get["broken"]:
+            require_valid(self._plain, self._categories)
+
+
+def write_checked(rows: DataFrame, categories: DataFrame, path: str) -> DataFrame:
+    """Write ledger rows to a new folder and return them, or raise and leave nothing there."""
+    checked = CheckedRows(rows, categories)
+    checked.rows.write.parquet(path)
+    try:
+        checked.require_valid()
+    except LedgerValidationError:
+        delete_path(rows.sparkSession, path)
+        raise
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class LedgerStore:
     """A month-partitioned Parquet ledger with staged, month-scoped upserts."""
 
@@ -100,9 +146,8 @@ class LedgerStore:
            .partitionBy(MONTH)
            .parquet(path))
 
-    def merge(self, incoming: DataFrame, demote_to: int | None, categories: DataFrame | None = None,
-              staging_name: str = "current") -> DataFrame:
-        """Upsert ranked incoming rows; return the months that were rewritten.
+    def merge(self, incoming: DataFrame, demote_to: int | None, categories: DataFrame | None = None) -> list[str]:
+        """Upsert ranked incoming rows; return the months that were rewritten, in order.
 
         ``incoming`` holds ledger columns plus ``RANK_COLUMNS`` (lower wins).
         With ``demote_to`` every stored row takes that rank, below every
@@ -113,26 +158,44 @@ class LedgerStore:
         """
         incoming = incoming.select(*LEDGER_COLUMNS, *RANK_COLUMNS).withColumn(
             MONTH, month_text("date"))
-        if categories is not None:
-            self._validate(incoming, categories)
         # Months are bounded by the calendar; as literals they prune the store's folders.
-        months = [row[0] for row in incoming.select(MONTH).distinct().collect()]
+        months = sorted((row[0] for row in incoming.select(MONTH).distinct().collect()), key=lambda m: m or "")
+        if not months:
+            return []
         existing = self.read_ranked().where(F.col(MONTH).isin(months))
         if demote_to is not None:
             existing = existing.select(
                 *LEDGER_COLUMNS, F.lit(demote_to).alias("_src"), F.lit(None).cast("string").alias("_file"),
                 *[F.lit(None).cast("bigint").alias(k) for k in ("_k1", "_k2", "_k3")], MONTH)
-        union = existing.select(*LEDGER_COLUMNS, *RANK_COLUMNS, MONTH).unionByName(incoming)
-        merged = keep_first(union, [F.col(c) for c in RANK_COLUMNS],
-                            keep=LEDGER_COLUMNS + RANK_COLUMNS + [MONTH])
-        stage = os.path.join(self.staging, staging_name)
+        checks = []
+
+        def checked(rows: DataFrame) -> DataFrame:
+            if categories is None:
+                return rows
+            checks.append(CheckedRows(rows, categories))
+            return checks[-1].rows
+
+        union = existing.select(*LEDGER_COLUMNS, *RANK_COLUMNS, MONTH).unionByName(checked(incoming))
+        merged = checked(keep_first(union, [F.col(c) for c in RANK_COLUMNS],
+                                    keep=LEDGER_COLUMNS + RANK_COLUMNS + [MONTH]))
+        stage = os.path.join(self.staging, uuid.uuid4().hex)
         self._write(merged, stage, dynamic=False)
-        staged = self.spark.read.schema(STORE_SCHEMA).parquet(stage)
-        if categories is not None:
-            self._validate(staged, categories)
-        self._write(staged, self.root, dynamic=True)
-        return staged.select(MONTH).distinct()
-
-    @staticmethod
-    def _validate(df: DataFrame, categories: DataFrame) -> None:
-        require_valid(df, categories)
+        try:
+            for check in checks:
+                check.require_valid()
+            self._write(self.spark.read.schema(STORE_SCHEMA).parquet(stage), self.root, dynamic=True)
+        finally:
+            delete_path(self.spark, stage)
+        return months
+
+    # ------------------------------------------------------------ auditing
+    def month_digests(self) -> DataFrame:
+        """(month, digest): one checksum over the names and bytes of each month's files.
+
+        Every file is read by one task and reduced to a checksum there.
+        """
+        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.root)
+                 .select(F.substring(F.col(MONTH).cast("string"), 1, 7).alias("month"),
+                         F.concat_ws(":", F.col("_metadata.file_name"), F.sha2("content", 256)).alias("file")))
+        return files.groupBy("month").agg(
+            F.sha2(F.array_join(F.array_sort(F.collect_list("file")), "\n"), 256).alias("digest"))

@@ -13,7 +13,7 @@ from tests.conftest import tables_root
 JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
               if not n.startswith("_") and n != "card_batch"
               and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"])
-SLOW = {"merchant_alias_groups", "label_propagation", "merchant_category_model"}
+SLOW = {"merchant_alias_groups", "label_propagation"}
 
 
 @pytest.mark.parametrize("name", [n for n in JOBS if n not in SLOW])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyspark.plans import jobs
+from tallyspark.plans import jobs, runs
 from tallyspark.plans.reference_sql import all_reference_sql
 from tests.oracle import assert_same_rows
 
@@ -13,5 +13,5 @@ CASES = sorted(all_reference_sql().items())
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, medium_dir, name, sql):
-    job = getattr(jobs, name)
+    job = getattr(jobs, name, None) or getattr(runs, name)
     assert_same_rows(job(spark, medium_dir), sql, medium_dir)

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+import pytest
+
 from tallyspark.operators import labels, ledger
 from tallyspark.plans import export, jobs, pipelines, runs
+from tallyspark.sources.ledger_store import LedgerStore, LedgerValidationError, write_checked
 from tests.builders import answers, categories, merchant_labels, overrides
 from tests.builders import ledger as ledger_rows
 
@@ -57,3 +60,49 @@ def test_runs_return_the_rows_their_plans_state(spark, small_dir):
         got = getattr(runs, name)(spark, small_dir)
         want = getattr(jobs, name)(spark, small_dir).select(*got.columns)
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty(), name
+
+
+def test_a_restored_ledger_keeps_text_and_takes_the_latest_backup(spark, workdir):
+    schema = ledger_rows(spark, []).schema.add("source_file", "string").add("line_no", "integer").add("import_date", "string")
+    batch = spark.createDataFrame([
+        (*_row(' two\r\nlines, "quoted" ', merchant="", category="home"), "b.csv", 2, "2024-06-02"),
+        (*_row("NA", merchant="NA"), "b.csv", 3, "2024-06-01"), (*_row("NA", merchant="NA", card=2), "a.csv", 9, "2024-06-01"),
+        (*_row("late", category="home"), "a.csv", 4, "2024-06-01"), (*_row("late"), "z.csv", 5, "2024-06-02")], schema)
+    backups = os.path.join(workdir, "backups")
+    assert pipelines.restore_ledger(spark, backups).count() == 0
+    pipelines.write_dated_backups(batch, backups, categories(spark))
+    assert sorted(n for n in os.listdir(backups) if n.startswith("import")) == ["import_date=2024-06-01", "import_date=2024-06-02"]
+    got = {(r.business_or_person_original, r.business_or_person, r.card_number, r.credit, r.category, r.import_date)
+           for r in pipelines.restore_ledger(spark, backups).collect()}
+    assert got == {(' two\r\nlines, "quoted" ', "", 1, None, "home", "2024-06-02"),
+                   ("NA", "NA", 2, None, "dining", "2024-06-01"), ("late", "shop", 1, None, "dining", "2024-06-02")}
+
+
+def test_an_invalid_batch_is_refused_while_it_is_written(spark, workdir):
+    target = os.path.join(workdir, "rows")
+    bad = ledger_rows(spark, [_row("a", category="Snacks"), _row("b"), _row("c", sequence=0)])
+    with pytest.raises(LedgerValidationError) as refused:
+        write_checked(bad, categories(spark), target)
+    assert refused.value.counts == {("category", "category"): 1, ("sequence", "range"): 1}
+    assert not os.path.exists(target)
+
+
+def test_a_merge_leaves_the_files_of_other_months_and_no_staging_copy(spark, workdir):
+    store = LedgerStore(spark, workdir)
+    store.create(ledger_rows(spark, [("2024-04-01", *_row("old")[1:]), _row("a")]))
+    before = dict(store.month_digests().collect())
+    incoming = ledger.ranked_stored_rows(ledger_rows(spark, [_row("b")]), 0)
+    assert store.merge(incoming, demote_to=1, categories=categories(spark)) == ["2024-05"]
+    after = dict(store.month_digests().collect())
+    assert before["2024-04"] == after["2024-04"] and before["2024-05"] != after["2024-05"]
+    assert not os.path.exists(store.staging) or not os.listdir(store.staging)
+
+
+def test_every_run_of_imports_starts_from_the_saved_labels(spark, small_dir):
+    seen = {}
+    for r in sorted(runs.label_memory_runs(spark, small_dir).collect(), key=lambda r: r.run_year):
+        if r.business_or_person in seen:
+            assert (r.category, r.source) == (seen[r.business_or_person], "map")
+        if r.category is not None:
+            seen[r.business_or_person] = r.category
+    assert seen
