@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallyspark.llm import (
-    boilerplate, decontaminate, licenses, maxent, packing, quality, sequences, simhash, substrings,
-    toxicity,
+    boilerplate, decontaminate, licenses, maxent, mixing, packing, periodic, quality, sequences, simhash,
+    substrings, toxicity,
 )
 from tallyspark.session import scratch_path
 
@@ -84,3 +84,27 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maxent.score(docs, model, other_counts).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources by weight takes from each document."""
+    plan = mixing.mixing_plan(read_table(spark, tables_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the run with the most periods, and checksums.
+
+    The checksums are over all runs as lines of start, length and period, and over the
+    text with one period of each run.
+    """
+    found = periodic.collapse_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    # Whole numbers of this size have different quotients as doubles, too.
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("periods"), (-r["start"]).alias("place"), (-r["period"]).alias("short"),
+        r.alias("run"))))["run"]
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(F.col("most.length") * 1000 / F.col("most.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
