@@ -24,12 +24,63 @@ _PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
+_SPACE_LETTER = chr(_BYTE_LETTERS[0x20])
+
 
 def vocabulary_path(path: str | None = None) -> str:
     """The given tokenizer file, or the default one in the folder that TOKENIZER_DIR names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+class _Pieces(dict):
+    """Ids of pieces of text, worked out when they are first asked for.
+
+    A piece begins with its white space. One that letters make up, after a space or a line
+    feed and before marks, is put together from parts that other pieces share.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__({"": b""})
+        self._whole, self._letters = tokenizer, tokenizer.model.tokenize
+        self._bytes = [pack("<I", k) for k in range(tokenizer.get_vocab_size())]
+
+    def __missing__(self, piece: str) -> bytes:
+        stem = piece.rstrip(_MARKS)
+        marks = piece[len(stem):]
+        if stem[:1] == "\n" and stem[1:].isalpha():
+            return self["\n"] + self[stem[1:]] + self[marks]
+        word = stem.removeprefix(" ")
+        if not word.isalpha():
+            ids = self._whole.encode(piece, add_special_tokens=False).ids
+        elif marks:
+            return self[stem] + self[marks]
+        else:
+            # Letters with at most one space are one word of the vocabulary's merges.
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [token.id for token in self._letters(letters if word is stem else _SPACE_LETTER + letters)]
+        found = self[piece] = b"".join([self._bytes[k] for k in ids])
+        return found
+
+
+class _NotPlain(Exception):
+    """A text has white space other than single spaces and line feeds between its words."""
+
+
+class _Words(dict):
+    """Ids of words that follow a space, or begin with the line feed that they follow."""
+
+    def __init__(self, pieces: _Pieces):
+        super().__init__()
+        self._pieces = pieces
+
+    def __missing__(self, word: str) -> bytes:
+        own = word.removeprefix("\n")
+        if not own or own[0].isspace() or own[-1].isspace():
+            raise _NotPlain
+        found = self[word] = self._pieces[word if own is not word else " " + word]
+        return found
+
+
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit numbers."""
 
@@ -37,61 +88,28 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(content)
-        self._model = self._tokenizer.model
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._pieces: dict[str, bytes] = {"": b""}
-        self._words: dict[str, bytes] = {}
-        self._odd: set[str] = set()
-
-    def _learn(self, pieces: list[str]) -> None:
-        whole = []
-        for piece in pieces:
-            if piece.removeprefix(" ").isalpha():
-                # Letters with at most one space are one word of the vocabulary's merges.
-                letters = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids = [token.id for token in self._model.tokenize(letters)]
-                self._pieces[piece] = pack(f"<{len(ids)}I", *ids)
-            else:
-                whole.append(piece)
-        for piece, found in zip(whole, self._tokenizer.encode_batch(whole, add_special_tokens=False) if whole else []):
-            self._pieces[piece] = pack(f"<{len(found.ids)}I", *found.ids)
-
-    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces, each cut once more after a first line feed and between letters and marks."""
-        cuts = []
-        for piece in pieces:
-            stem = piece.rstrip(_MARKS)
-            marks = piece[len(stem):]
-            if stem[:1] == "\n" and stem[1:].isalpha():
-                cuts.append(("\n", stem[1:], marks))
-            elif stem.removeprefix(" ").isalpha():
-                cuts.append((stem, marks))
-            else:
-                cuts.append((piece,))
-        known = self._pieces
-        self._learn(list({p for cut in cuts for p in cut if p not in known}))
-        return [b"".join([known[p] for p in cut]) for cut in cuts]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._pieces = _Pieces(self._tokenizer)
+        self._words = _Words(self._pieces)
+
+    def _ids(self, text: str) -> bytes:
+        # Every word but the first follows a space, or a line feed that it then keeps.
+        first, *words = text.replace("\n", " \n").split(" ")
+        try:
+            if not first or first[-1].isspace():
+                raise _NotPlain
+            return self._pieces[first] + b"".join(map(self._words.__getitem__, words))
+        except _NotPlain:
+            return b"".join(map(self._pieces.__getitem__, _PIECES.findall(text)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, a null counting as an empty one."""
         if len(self._words) + len(self._pieces) > REMEMBERED:
-            self._words, self._pieces, self._odd = {}, {"": b""}, set()
-        # Every word but the first follows a space, or a line feed that it then keeps.
-        split = [(t or "").replace("\n", " \n").split(" ") for t in texts]
-        new = list({w for words in split for w in words[1:] if w not in self._words})
-        self._odd.update(w for w in new if not w or w[-1].isspace() or w.lstrip("\n")[0].isspace()
-                         or w[:2] == "\n\n" or w[0].isspace() and w[0] != "\n")
-        self._words.update(zip(new, self._piece_ids([w if w[:1] == "\n" else " " + w for w in new])))
-        out = []
-        for text, words in zip(texts, split):
-            if not text:
-                out.append(b"")
-            elif words[0] and not words[0][-1].isspace() and self._odd.isdisjoint(words):
-                head = self._piece_ids(words[:1])
-                out.append(b"".join(head + [self._words[w] for w in words[1:]]))
-            else:
-                out.append(b"".join(self._piece_ids(_PIECES.findall(text))))
-        return out
+            self._forget()
+        return [self._ids(text) if text else b"" for text in texts]
 
 
 @cache
