@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -47,8 +46,9 @@ def _weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
 def fit(labelled: DataFrame, passes: int = 6) -> np.ndarray:
     """Weights from rows (doc_id, text, label 0 or 1); the last one is the bias.
 
-    The rows should be a bounded sample, see ``labelled_sample``. Rows with a null
-    label are left out. Without any rows, all weights are zero.
+    The rows should be a bounded sample, see ``labelled_sample``. A fifth of them is not
+    learned from: it sets the scale of the scores, so that 0.5 parts the labels. Rows with
+    a null label are left out. Without any rows, all weights are zero.
     """
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,42 +58,83 @@ def fit(labelled: DataFrame, passes: int = 6) -> np.ndarray:
                 bounds = np.searchsorted(present, np.arange(len(block) + 1) << WEIGHT_BITS)
                 values = pa.array((present & ((1 << WEIGHT_BITS) - 1)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(block.first_row, len(block)) for c in ("shard", "doc_id", "label")),
+                    [*(batch.column(c).slice(block.first_row, len(block)) for c in ("doc_id", "spare", "label")),
                      pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values)],
-                    names=["shard", "doc_id", "label", "features"])
+                    names=["doc_id", "spare", "label", "features"])
 
-    rows = labelled.where(F.col("label").isNotNull()).select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).cast("int").alias("shard"), "doc_id", "label", "text")
-    rows = cut_lineage(rows.mapInArrow(prepare, "shard int, doc_id long, label int, features array<int>"))
+    spare = F.pmod(F.xxhash64("doc_id", F.lit("spare")), F.lit(5)) == 0
+    rows = labelled.where(F.col("label").isNotNull()).select("doc_id", spare.alias("spare"), "label", "text")
+    # A shard is a partition from here on, so that no pass moves any row.
+    rows = cut_lineage(rows.mapInArrow(prepare, "doc_id long, spare boolean, label int, features array<int>")
+                       .repartition(SHARDS, "doc_id").sortWithinPartitions("doc_id"))
     size = (1 << WEIGHT_BITS) + 1
     z, n = np.zeros(size), np.zeros(size)
     for _ in range(passes):
-        steps = (rows.groupBy("shard").applyInPandas(_shard_pass(z, n), "at long, z double, n double")
-                 .groupBy("at").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow())
-        z, n = z.copy(), n.copy()
-        at = steps["at"].to_numpy()
-        z[at] += steps["z"].to_numpy() / SHARDS
-        n[at] += steps["n"].to_numpy() / SHARDS
-    return _weights(z, n).astype(np.float32)
-
-
-def _shard_pass(start_z: np.ndarray, start_n: np.ndarray) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """One pass over a shard from the given state; returns how the state changes."""
-    def work(part: pd.DataFrame) -> pd.DataFrame:
-        z, n, changed = start_z.copy(), start_n.copy(), np.zeros(len(start_z), dtype=bool)
-        for label, features in part.sort_values("doc_id")[["label", "features"]].itertuples(index=False):
-            at = np.append(features, len(z) - 1).astype(np.int64)
-            weight = _weights(z[at], n[at])
-            error = 1 / (1 + np.exp(-np.clip(weight.sum(), -30, 30))) - label
-            z[at] += error - (np.sqrt(n[at] + error ** 2) - np.sqrt(n[at])) / RATE * weight
-            n[at] += error ** 2
-            changed[at] = True
-        at = np.flatnonzero(changed)
-        return pd.DataFrame({"at": at, "z": z[at] - start_z[at], "n": n[at] - start_n[at]})
+        changes = [np.frombuffer(r["change"], np.float32).reshape(2, size)
+                   for r in rows.where("not spare").mapInArrow(_shard_pass(z, n), "change binary").toLocalIterator()]
+        z = z + sum(c[0].astype(np.float64) for c in changes) / SHARDS
+        n = n + sum(c[1].astype(np.float64) for c in changes) / SHARDS
+    weights = _weights(z, n)
+    margins = rows.where("spare").mapInArrow(_margins(weights), "margin double, label int").toPandas()
+    scale, shift = calibration(margins["margin"].to_numpy(), margins["label"].to_numpy())
+    weights *= scale
+    weights[-1] += shift
+    return weights.astype(np.float32)
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Label and features of each row; the bias is its last feature."""
+    features = batch.column("features")
+    values = features.flatten().to_numpy().astype(np.int64)
+    ends = np.cumsum(features.value_lengths().to_numpy(zero_copy_only=False))
+    for label, a, b in zip(batch.column("label").to_pylist(), [0, *ends[:-1].tolist()], ends.tolist()):
+        yield label, np.append(values[a:b], 1 << WEIGHT_BITS)
+
+
+def _shard_pass(start_z: np.ndarray, start_n: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One pass over a shard from the given state; returns how the state changes as one block."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        z, n = start_z.copy(), start_n.copy()
+        for batch in batches:
+            for label, at in _rows(batch):
+                weight = _weights(z[at], n[at])
+                error = 1 / (1 + np.exp(-np.clip(weight.sum(), -30, 30))) - label
+                z[at] += error - (np.sqrt(n[at] + error ** 2) - np.sqrt(n[at])) / RATE * weight
+                n[at] += error ** 2
+        change = np.concatenate([z - start_z, n - start_n]).astype(np.float32)
+        yield pa.RecordBatch.from_pydict({"change": pa.array([change.tobytes()], pa.binary())})
+
+    return work
+
+
+def _margins(weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({
+                "margin": pa.array([float(weights[at].sum()) for _, at in _rows(batch)], pa.float64()),
+                "label": batch.column("label")})
 
     return work
 
 
+def calibration(margins: np.ndarray, labels: np.ndarray, steps: int = 30) -> tuple[float, float]:
+    """Scale and shift with which margins predict the labels best, by logistic regression.
+
+    Without rows of both labels, or if margins tell nothing, they stay as they are.
+    """
+    ones, zeros = int((labels == 1).sum()), int((labels == 0).sum())
+    if not ones or not zeros:
+        return 1.0, 0.0
+    # Targets short of 0 and 1 keep the scale finite where margins part the labels fully.
+    target = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
+    columns, found = np.stack([margins, np.ones(len(margins))]), np.array([1.0, 0.0])
+    for _ in range(steps):
+        chance = 1 / (1 + np.exp(-np.clip(found @ columns, -30, 30)))
+        curve = (columns * (chance * (1 - chance))) @ columns.T + 1e-6 * np.eye(2)
+        found = found - np.clip(np.linalg.solve(curve, columns @ (chance - target)), -2, 2)
+    return (float(found[0]), float(found[1])) if found[0] > 0 else (1.0, 0.0)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
     """(doc_id, text, label) of at most ``max_rows`` labelled documents, chosen by a hash of ``doc_id``.
 
