@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from tallyspark.operators.components import cut_lineage
+
 #: log2 of the sketch's registers, and three times its relative standard error.
 SKETCH_BITS = 12
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
+#: Shared lines that are sent to every task, at 50 bytes each.
+BROADCAST_LINES = 1_000_000
 
 
 def document_lines(docs: DataFrame, site: str, min_words: int) -> DataFrame:
@@ -41,32 +45,42 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
             .where(F.coalesce("exact", "sites") >= min_sites).select("line", "first"))
 
 
-def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10,
-                        min_words: int = 1) -> DataFrame:
-    """All documents, without lines that stand on at least ``min_sites`` different sites.
+def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, min_words: int = 1) -> DataFrame:
+    """(row, text, n_lines, n_removed): each document as a struct, its text without shared lines, and counts.
+
+    See ``remove_shared_lines``.
+    """
+    lines = document_lines(docs, site, min_words)
+    shared = cut_lineage(shared_lines(lines, min_sites))
+    # Few lines are shared by so many sites. While they are few, no task gets all places of a common one.
+    shared = F.broadcast(shared) if shared.count() <= BROADCAST_LINES else shared
+    here = F.struct("doc_id", "copy", "at")
+    marks = (lines.join(shared, "line").where(F.col("first") != here)
+             .groupBy("doc_id", "copy").agg(F.collect_set("at").alias("gone")))
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), F.col("doc_id").alias("doc_id"),
+                       F.xxhash64("text").alias("copy"), F.col("text").alias("text"))
+    joined = rows.join(marks, ["doc_id", "copy"], "left").withColumn("lines", F.split("text", "\n"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    left = F.array_join(F.transform(places, lambda at: F.get("lines", at)), "\n")
+    return joined.select(
+        "row", F.when(F.col("gone").isNull(), F.col("text")).otherwise(left).alias("text"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size("lines")).alias("n_lines"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"))
+
+
+def remove_shared_lines(docs: DataFrame, **limits) -> DataFrame:
+    """All documents, without lines that stand on at least ``min_sites`` (10) different sites.
 
     A line's first place in the corpus (smallest ``doc_id``, then line) keeps it, so
     nothing is lost altogether. Lines are compared without white space at their ends;
-    blank ones, and those under ``min_words`` words, always stay. The columns are those of ``docs``
-    with ``text`` rewritten, then ``n_lines`` and ``n_removed``.
+    blank ones, and those under ``min_words`` (1) words, always stay. ``site`` names the column
+    of sites. The columns are those of ``docs`` with ``text`` rewritten, then ``n_lines`` and
+    ``n_removed``, which replace columns of these names.
 
     Every row stays, with an empty text if all its lines go. Null texts stay null
     and have no lines; null sites count as none; rows without ``doc_id`` are not
     changed; an empty table stays empty.
     """
-    lines = document_lines(docs, site, min_words)
-    shared = shared_lines(lines, min_sites)
-    here = F.struct("doc_id", "copy", "at")
-    marks = (lines.join(shared, "line").where(F.col("first") != here)
-             .groupBy(F.col("doc_id").alias("_doc"), F.col("copy").alias("_copy"))
-             .agg(F.collect_set("at").alias("_drop")))
-    joined = docs.join(
-        marks, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_copy")), "left",
-    ).withColumn("_lines", F.split("text", "\n"))
-    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drop")
-    left = F.array_join(F.transform(places, lambda at: F.get("_lines", at)), "\n")
-    return joined.select(
-        *[F.when(F.col("_drop").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(c)
-          for c in docs.columns],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).alias("n_lines"),
-        F.when(F.col("_drop").isNull(), 0).otherwise(F.size("_drop")).alias("n_removed"))
+    counts = ["n_lines", "n_removed"]
+    return without_shared_lines(docs, **limits).select(
+        *[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in counts], *counts)

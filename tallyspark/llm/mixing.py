@@ -22,6 +22,8 @@ from tallyspark.operators.ordering import with_position
 
 #: Random offsets are multiples of one over this, so that adding whole numbers to them is exact.
 OFFSETS = 1 << 20
+#: Sources whose targets are sent to every task, at about 100 bytes each.
+BROADCAST_SOURCES = 500_000
 WORD = r"[^ \t\n\x0B\f\r]+"
 
 
@@ -67,9 +69,11 @@ def mixing_plan(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeats
     placed = with_position(sized, [F.col(c) for c in ("source", "size", "doc_id")])
     sources = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("position").alias("first"))
     targets = source_targets(sources.select("source", "source_size"), weights, max_repeats)
-    plans = targets.join(sources.select(F.col("source").alias("same"), "first"),
+    plans = cut_lineage(targets.join(sources.select(F.col("source").alias("same"), "first"),
                          F.col("source").eqNullSafe(F.col("same"))).select(
-        F.col("source").alias("_source"), "source_size", "target", "first")
+        F.col("source").alias("_source"), "source_size", "target", "first"))
+    # While sources are few, no task gets all documents of one.
+    plans = F.broadcast(plans) if plans.count() <= BROADCAST_SOURCES else plans
 
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(OFFSETS)) / F.lit(float(OFFSETS))

@@ -22,7 +22,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tallyspark.operators.components import component_stars, cut_lineage
 
-LEAF = 64
+#: Members up to which a tree's node is a leaf.
+LEAF = 4
+#: Fingerprints that a shard should have at most, if they were spread evenly.
+SHARD_SIZE = 2048
 _LANES = np.uint64(0x0101010101010101)
 
 
@@ -106,15 +109,25 @@ def _shard_keys(bits: Column, radius: int, blocks: int) -> Column:
     return F.array(*[F.xxhash64(F.lit(k), bits.bitwiseAND(F.lit(m))) for k, m in enumerate(signed)])
 
 
+def blocks_for(count: int, radius: int) -> int:
+    """The fewest blocks, and so the fewest shards for each fingerprint, that keep shards small."""
+    blocks = radius + 1
+    while count > SHARD_SIZE << 64 * (blocks - radius) // blocks:
+        blocks += 1
+    return blocks
+
+
 def near_links(points: DataFrame, radius: int, blocks: int | None = None, tree_size: int = 4096) -> DataFrame:
     """(a, b): links between ``node``s whose ``bits`` differ in at most ``radius`` places.
 
     The links connect exactly what all such pairs connect. ``points`` has one row
     for each distinct ``bits``. ``blocks`` (over ``radius``) sets how finely shards
-    are cut; more blocks mean smaller shards and more of them for each point.
+    are cut; more blocks mean smaller shards and more of them for each point. By default
+    it follows the number of points.
     """
+    blocks = blocks or blocks_for(points.count(), radius)
     keyed = points.select("node", "bits", F.explode(
-        _shard_keys(F.col("bits"), radius, blocks or radius + 2)).alias("shard"))
+        _shard_keys(F.col("bits"), radius, blocks)).alias("shard"))
     trees = keyed.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
         "shard", F.ceil(F.col("n") / tree_size).alias("trees"))
     # Member of tree i meets tree j of its shard in the group (i, j) with i <= j.
@@ -188,11 +201,13 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     """
     marks = cut_lineage(fingerprints(docs, shingle))
     groups = cut_lineage(_fingerprint_groups(marks, radius))
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), F.col("doc_id").alias("doc_id"),
+                       F.col("text").alias("text"))
     first = marks.join(groups, "bits").where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    named = rows.join(first, "doc_id", "left_semi").select("row")
     # Rows without doc_id are known by a hash of their text.
-    nameless = docs.where(F.col("doc_id").isNull())
-    texts = fingerprints(nameless.select(F.xxhash64("text").alias("doc_id"), "text"), shingle)
+    nameless = rows.where(F.col("doc_id").isNull()).withColumn("hash", F.xxhash64("text"))
+    texts = fingerprints(nameless.select(F.col("hash").alias("doc_id"), "text"), shingle)
     alone = (texts.join(groups.where(F.col("component_id").isNull()), "bits")
-             .select(F.col("doc_id").alias("_text")).distinct())
-    return named.unionByName(nameless.join(alone, F.xxhash64("text") == F.col("_text"), "left_semi"))
+             .select(F.col("doc_id").alias("hash")).distinct())
+    return named.unionByName(nameless.join(alone, "hash", "left_semi").select("row")).select("row.*")
