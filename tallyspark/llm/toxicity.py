@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from tallyspark.llm.words import TextBlock, mix, seeded, text_blocks
@@ -70,8 +71,11 @@ def fit(labelled: DataFrame, passes: int = 6) -> np.ndarray:
     size = (1 << WEIGHT_BITS) + 1
     z, n = np.zeros(size), np.zeros(size)
     for _ in range(passes):
+        # Tasks and disks hold the state of one pass at a time.
+        state = labelled.sparkSession.sparkContext.broadcast(np.stack([z, n]).astype(np.float32))
         changes = [np.frombuffer(r["change"], np.float32).reshape(2, size)
-                   for r in rows.where("not spare").mapInArrow(_shard_pass(z, n), "change binary").toLocalIterator()]
+                   for r in rows.where("not spare").mapInArrow(_shard_pass(state), "change binary").collect()]
+        state.destroy()
         z = z + sum(c[0].astype(np.float64) for c in changes) / SHARDS
         n = n + sum(c[1].astype(np.float64) for c in changes) / SHARDS
     weights = _weights(z, n)
@@ -91,17 +95,17 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield label, np.append(values[a:b], 1 << WEIGHT_BITS)
 
 
-def _shard_pass(start_z: np.ndarray, start_n: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _shard_pass(state: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """One pass over a shard from the given state; returns how the state changes as one block."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        z, n = start_z.copy(), start_n.copy()
+        z, n = state.value.astype(np.float64)
         for batch in batches:
             for label, at in _rows(batch):
                 weight = _weights(z[at], n[at])
                 error = 1 / (1 + np.exp(-np.clip(weight.sum(), -30, 30))) - label
                 z[at] += error - (np.sqrt(n[at] + error ** 2) - np.sqrt(n[at])) / RATE * weight
                 n[at] += error ** 2
-        change = np.concatenate([z - start_z, n - start_n]).astype(np.float32)
+        change = (np.stack([z, n]) - state.value).astype(np.float32)
         yield pa.RecordBatch.from_pydict({"change": pa.array([change.tobytes()], pa.binary())})
 
     return work
