@@ -69,16 +69,16 @@ def fit(labelled: DataFrame, passes: int = 6) -> np.ndarray:
     rows = cut_lineage(rows.mapInArrow(prepare, "doc_id long, spare boolean, label int, features array<int>")
                        .repartition(SHARDS, "doc_id").sortWithinPartitions("doc_id"))
     size = (1 << WEIGHT_BITS) + 1
-    z, n = np.zeros(size), np.zeros(size)
+    total = np.zeros((2, size), dtype=np.float32)
     for _ in range(passes):
-        # Tasks and disks hold the state of one pass at a time.
-        state = labelled.sparkSession.sparkContext.broadcast(np.stack([z, n]).astype(np.float32))
-        changes = [np.frombuffer(r["change"], np.float32).reshape(2, size)
-                   for r in rows.where("not spare").mapInArrow(_shard_pass(state), "change binary").collect()]
+        # Tasks and disks hold the state of one pass at a time, the driver one shard's change.
+        state = labelled.sparkSession.sparkContext.broadcast(total)
+        total = total.copy()
+        changes = rows.where("not spare").mapInArrow(_shard_pass(state), "change binary")
+        for row in changes.toLocalIterator(prefetchPartitions=True):
+            total += np.frombuffer(row["change"], np.float32).reshape(2, size) / np.float32(SHARDS)
         state.destroy()
-        z = z + sum(c[0].astype(np.float64) for c in changes) / SHARDS
-        n = n + sum(c[1].astype(np.float64) for c in changes) / SHARDS
-    weights = _weights(z, n)
+    weights = _weights(*total.astype(np.float64))
     margins = rows.where("spare").mapInArrow(_margins(weights), "margin double, label int").toPandas()
     scale, shift = calibration(margins["margin"].to_numpy(), margins["label"].to_numpy())
     weights *= scale
