@@ -46,7 +46,7 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, min_words: int = 1) -> DataFrame:
-    """(row, text, n_lines, n_removed): each document as a struct, its text without shared lines, and counts.
+    """(row, text, n_lines, n_removed): each document's other columns, its text without shared lines, and counts.
 
     See ``remove_shared_lines``.
     """
@@ -57,7 +57,7 @@ def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     here = F.struct("doc_id", "copy", "at")
     marks = (lines.join(shared, "line").where(F.col("first") != here)
              .groupBy("doc_id", "copy").agg(F.collect_set("at").alias("gone")))
-    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), F.col("doc_id").alias("doc_id"),
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("row"), F.col("doc_id").alias("doc_id"),
                        F.xxhash64("text").alias("copy"), F.col("text").alias("text"))
     joined = rows.join(marks, ["doc_id", "copy"], "left").withColumn("lines", F.split("text", "\n"))
     places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
