@@ -37,9 +37,10 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("site").cast("string"), F.lit(SKETCH_BITS))).alias("sites"),
         F.min(F.struct("doc_id", "copy", "at")).alias("first"))
-    spread = spread.where(F.col("sites") >= F.floor(F.lit(min_sites * (1 - MARGIN))))
-    close = F.col("sites") <= F.ceil(F.lit(min_sites * (1 + MARGIN)))
-    exact = (lines.join(spread.where(close).select("line"), "line", "left_semi")
+    spread = cut_lineage(spread.where(F.col("sites") >= F.floor(F.lit(min_sites * (1 - MARGIN)))))
+    close = spread.where(F.col("sites") <= F.ceil(F.lit(min_sites * (1 + MARGIN)))).select("line")
+    close = F.broadcast(close) if close.count() <= BROADCAST_LINES else close
+    exact = (lines.join(close, "line", "left_semi")
              .groupBy("line").agg(F.countDistinct("site").alias("exact")))
     return (spread.join(exact, "line", "left")
             .where(F.coalesce("exact", "sites") >= min_sites).select("line", "first"))
