@@ -114,6 +114,32 @@ def consolidate(card_batch: DataFrame, cash_rows: DataFrame, history: DataFrame)
         ranked_stored_rows(history, 2))
 
 
+def correct(stored: DataFrame, incoming: DataFrame, former: DataFrame, current: DataFrame, cash: bool) -> DataFrame:
+    """The ledger after a correction of its sources, with what ``change`` did to each row.
+
+    Ranked ``incoming`` rows replace stored ones. A stored row leaves if its key is among
+    the ``former`` source rows but no longer among the ``current`` ones; only cash rows can
+    leave if ``cash`` is set, and only card rows if not. ``change`` is 'added', 'removed' (with
+    the values it had), 'updated' or 'unchanged'. One aggregation over all four inputs.
+    """
+    values = [c for c in LEDGER_COLUMNS if c not in HISTORY_KEY]
+    ranks = ["_src", "_file", "_k1", "_k2", "_k3"]
+    parts = stored.select(*HISTORY_KEY, F.struct(*values).alias("before"))
+    for part in (incoming.select(*HISTORY_KEY, F.struct(*ranks, *values).alias("new")),
+                 former.select(*HISTORY_KEY, F.lit(True).alias("former")),
+                 current.select(*HISTORY_KEY, F.lit(True).alias("current"))):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    met = parts.groupBy(*HISTORY_KEY).agg(*[F.min(c).alias(c) for c in ("before", "new", "former", "current")])
+
+    new = F.when(F.col("new").isNotNull(), F.struct(*[F.col(f"new.{c}").alias(c) for c in values]))
+    withdrawn = (F.col("new").isNull() & F.col("former").isNotNull() & F.col("current").isNull()
+                 & ((F.col("before.card_number") == CASH_CARD_NUMBER) == F.lit(cash)))
+    change = (F.when(F.col("before").isNull(), "added").when(withdrawn, "removed")
+              .when(F.col("after").eqNullSafe(F.col("before")), "unchanged").otherwise("updated"))
+    return (met.withColumn("after", F.coalesce(new, F.col("before"))).where(F.col("after").isNotNull())
+            .select(*HISTORY_KEY, "after.*", change.alias("change")).select(*LEDGER_COLUMNS, "change"))
+
+
 def dedup_card_rows(card_rows: DataFrame) -> DataFrame:
     """One card row per history key: smallest source_file, then line_no."""
     order = [F.col("source_file"), F.col("line_no")]

@@ -137,15 +137,15 @@ def scan_statement_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def to_card_rows(lines: DataFrame) -> DataFrame:
+def to_card_rows(lines: DataFrame, *carried: str) -> DataFrame:
     """Ledger-shaped card rows of accepted lines; payments and refunds dropped.
 
     A line without a debit is a card payment or refund and leaves the ledger;
-    zero and negative debits stay.
+    zero and negative debits stay. ``carried`` names more columns to keep as they are.
     """
     original = unicode_lower(F.col("description"))
     return lines.where(F.col("debit").isNotNull()).select(
-        "source_file", "line_no",
+        "source_file", "line_no", *carried,
         F.col("transaction_date").alias("date"),
         F.col("card_no").try_cast("bigint").alias("card_number"),
         original.alias("business_or_person_original"),
@@ -161,11 +161,12 @@ def clean_statements(files: DataFrame, rows: DataFrame) -> DataFrame:
     return to_card_rows(accepted_lines(files, rows))
 
 
-def with_sequence(card_rows: DataFrame) -> DataFrame:
+def with_sequence(card_rows: DataFrame, *ties: str) -> DataFrame:
     """Number identical charges inside each file 1, 2, ... in line order.
 
     Real repeats in one file survive the history key; an overlapping export in
-    another file restarts at 1 and so collapses onto the first import.
+    another file restarts at 1 and so collapses onto the first import. ``ties``
+    order lines that share a line number.
     """
-    w = Window.partitionBy(*SEQUENCE_KEY).orderBy("line_no")
+    w = Window.partitionBy(*SEQUENCE_KEY).orderBy("line_no", *ties)
     return card_rows.withColumn("sequence", F.row_number().over(w).cast("bigint"))

@@ -130,6 +130,13 @@ def frequent_merchants_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     return sketches.frequent_merchants(_t(spark, tables_dir).statement_rows)
 
 
+def statement_line_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every statement line with its row in the ledger, or the reason why it has none."""
+    t = _t(spark, tables_dir)
+    resolved = labels.resolve_labels(t.merchant_labels, t.classifier_answers, t.label_overrides, t.categories)
+    return audits.trace_lines(t.statement_files, t.statement_rows, resolved, t.ledger_history)
+
+
 # ---------------------------------------------------------------- labels
 
 def category_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,7 +312,7 @@ def cash_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_cash(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid cash records as ledger rows."""
     t = _t(spark, tables_dir)
-    return cash.clean_cash(_flat(t), t.categories).drop("fetched_at")
+    return cash.clean_cash(_flat(t), t.categories).drop("fetched_at", "last_edited")
 
 
 def cash_record_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:

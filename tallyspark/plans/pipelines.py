@@ -6,6 +6,8 @@
 * ``run_cash_ingest``  - saved cash responses -> readability report, record
   violations, clean rows -> merge into the stored ledger.
 * ``run_consolidation`` - cash and cards into the stored ledger in one publish.
+* ``run_cash_sync``    - edited cash records replace their former rows.
+* ``run_reissue``      - corrected statement exports replace what their files had put in.
 
 All outputs go under folders the caller names in ``OutputPaths``. Reports are
 written per batch id, so reruns replace their own output and never another
@@ -27,7 +29,8 @@ from tallyspark.operators import cash, labels, ledger, statements
 from tallyspark.operators.classify import classify_merchants
 from tallyspark.plans import export, jobs
 from tallyspark.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
-from tallyspark.sources.ledger_store import LedgerStore, delete_path, path_exists, write_checked
+from tallyspark.sources.files import read_statement_inbox
+from tallyspark.sources.ledger_store import LedgerStore, delete_path, path_exists, require_valid, write_checked
 from tallyspark.sources.tables import InputTables
 
 
@@ -213,6 +216,74 @@ def cash_ledger(store: LedgerStore) -> DataFrame:
         F.when(fetched, F.col("_k3")).cast("int").alias("pos"))
 
 
+def corrected_store(spark: SparkSession, paths: OutputPaths, batch_id: str) -> LedgerStore:
+    """The ledger that a correction writes: a store of its own beside the one it started from."""
+    return LedgerStore(spark, f"{paths.ledger}-corrected-{batch_id}")
+
+
+def _write_correction(spark: SparkSession, corrected: DataFrame, categories: DataFrame, paths: OutputPaths,
+                      batch_id: str) -> DataFrame:
+    """Store the report of changes, then the validated ledger after them; the report as it reads back.
+
+    The ledger goes to a new store, since a month may lose its last row, and so that
+    nobody reads half of a correction.
+    """
+    changes = _write_report(corrected, paths.report("ledger_changes", batch_id))
+    rows = changes.where(F.col("change") != "removed").drop("change")
+    require_valid(rows, categories)
+    corrected_store(spark, paths, batch_id).create(rows)
+    return changes
+
+
+def run_cash_sync(spark: SparkSession, t: InputTables, paths: OutputPaths, batch_id: str,
+                  create_if_missing: bool = False) -> DataFrame:
+    """Ingest the saved responses, then leave only the current version of each record in the ledger.
+
+    An edit of a record's date, name or amount changes its history key, so a plain merge
+    keeps the row before the edit beside the new one. Returns the ledger's rows with their ``change``.
+    """
+    run_cash_ingest(spark, t, paths, batch_id, create_if_missing)
+    versions = spark.read.parquet(paths.report("cash_clean", batch_id))
+    current = _write_report(cash.current_versions(versions), paths.report("cash_current", batch_id))
+    corrected = ledger.correct(LedgerStore(spark, paths.ledger).read(), ledger.ranked_cash_rows(current),
+                               former=versions, current=current, cash=True)
+    return _write_correction(spark, corrected, t.categories, paths, batch_id)
+
+
+def run_reissue(spark: SparkSession, t: InputTables, inbox: str, paths: OutputPaths, batch_id: str) -> DataFrame:
+    """Take in statement exports that were delivered again, and correct the stored ledger.
+
+    An export counts if its header is valid and no line breaks a rule. It then replaces all
+    lines that were loaded from a file of its name; one that was never loaded adds its lines.
+    Charges that no file backs any longer leave the ledger. Returns its rows with their ``change``.
+    """
+    files, rows = [_write_report(table, paths.report(f"reissued_{name}", batch_id))
+                   for name, table in zip(("files", "rows"), read_statement_inbox(spark, inbox))]
+    _write_report(statements.statement_violations(files, rows), paths.report("violations", batch_id))
+    found = statements.header_verdict(files).join(
+        statements.rejected_files(files, rows).select(F.col("source_file").alias("file_name"), F.lit(True).alias("broken")),
+        "file_name", "left").select("file_name", (F.col("valid") & F.col("broken").isNull()).alias("accepted"))
+    found = _write_report(found, paths.report("reissued_verdicts", batch_id))
+    names = found.where("accepted").select("file_name")
+    sources = names.withColumnRenamed("file_name", "source_file")
+
+    now = t.with_tables(
+        statement_files=t.statement_files.join(names, "file_name", "left_anti").unionByName(
+            files.join(names, "file_name", "left_semi")),
+        statement_rows=t.statement_rows.join(sources, "source_file", "left_anti").unionByName(
+            rows.join(sources, "source_file", "left_semi")))
+    clean = _write_report(statements.with_sequence(statements.clean_statements(now.statement_files, now.statement_rows)),
+                          paths.report("clean", batch_id))
+    _write_report(labels.review_queue(clean, t.merchant_labels, t.classifier_answers, t.label_overrides, t.categories),
+                  paths.report("review_queue", batch_id))
+    # Lines of files that were not replaced are among the current ones anyway.
+    replaced = t.statement_rows.join(sources, "source_file", "left_semi")
+    former = statements.with_sequence(statements.clean_statements(t.statement_files, replaced))
+    corrected = ledger.correct(LedgerStore(spark, paths.ledger).read(), ledger.ranked_card_rows(jobs.card_batch(now, clean)),
+                               former=former, current=clean, cash=False)
+    return _write_correction(spark, corrected, t.categories, paths, batch_id)
+
+
 def run_consolidation(spark: SparkSession, t: InputTables, paths: OutputPaths, run_date: str,
                       batch_id: str, create_if_missing: bool = False) -> list[str]:
     """Cash and card rows into the stored ledger as one publish; card rows win collisions."""

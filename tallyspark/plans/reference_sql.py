@@ -403,7 +403,7 @@ CASH_VIOLATIONS_SQL = _with(_CASH_CTES) + 'SELECT response_id, pos, "column", ru
 CLEAN_CASH_SQL = _with(_CASH_CTES) + f"""
 SELECT response_id, pos, record_id, {_LEDGER_COLS} FROM cash"""
 
-CASH_RECORD_INGEST_SQL = _with(_CASH_CTES) + f"""
+_CASH_LEDGER = f"""
 SELECT {_LEDGER_COLS} FROM (
   SELECT *, row_number() OVER (
       PARTITION BY date, business_or_person_original, debit, sequence
@@ -412,6 +412,38 @@ SELECT {_LEDGER_COLS} FROM (
         UNION ALL
         SELECT *, 1, NULL, NULL, NULL FROM ({_STORED}))) WHERE rn = 1"""
 
+CASH_RECORD_INGEST_SQL = _with(_CASH_CTES) + _CASH_LEDGER
+
+CASH_RECORD_SYNC_SQL = _with(_CASH_CTES, f"""
+ledger AS ({_CASH_LEDGER}),
+versions AS (
+  SELECT c.*, row_number() OVER (
+      PARTITION BY coalesce(c.record_id, c.response_id || ' ' || c.pos)
+      ORDER BY f.last_edited DESC NULLS LAST, c.fetched_at DESC, c.response_id DESC, c.pos DESC) AS version
+  FROM cash c JOIN flat f ON c.response_id = f.response_id AND c.pos = f.pos
+),
+today AS (
+  SELECT * FROM versions WHERE version = 1
+  QUALIFY row_number() OVER (PARTITION BY date, business_or_person_original, debit, sequence
+                             ORDER BY fetched_at DESC, response_id DESC, pos) = 1
+),
+old AS (SELECT DISTINCT date, business_or_person_original, debit, sequence FROM versions WHERE version > 1)""") + """
+SELECT l.date, l.business_or_person_original, l.debit, l.sequence,
+       CASE WHEN t.date IS NULL THEN l.card_number ELSE t.card_number END AS card_number,
+       CASE WHEN t.date IS NULL THEN l.category_original ELSE t.category_original END AS category_original,
+       CASE WHEN t.date IS NULL THEN l.credit ELSE t.credit END AS credit,
+       CASE WHEN t.date IS NULL THEN l.business_or_person ELSE t.business_or_person END AS business_or_person,
+       CASE WHEN t.date IS NULL THEN l.category ELSE t.category END AS category,
+       CASE WHEN t.date IS NULL AND o.date IS NOT NULL THEN 'removed'
+            WHEN t.date IS NOT NULL AND (l.card_number, l.category_original, l.credit, l.business_or_person, l.category)
+              IS DISTINCT FROM (t.card_number, t.category_original, t.credit, t.business_or_person, t.category)
+            THEN 'updated' ELSE 'unchanged' END AS change
+FROM ledger l
+LEFT JOIN today t ON l.date = t.date AND l.business_or_person_original = t.business_or_person_original
+  AND l.debit IS NOT DISTINCT FROM t.debit AND l.sequence = t.sequence
+LEFT JOIN old o ON l.date = o.date AND l.business_or_person_original = o.business_or_person_original
+  AND l.debit IS NOT DISTINCT FROM o.debit AND l.sequence = o.sequence"""
+
 CONSOLIDATED_LEDGER_SQL = _with(_STATEMENT_CTES, _LABEL_CTES, _BATCH_CTE, _CASH_CTES) + f"""
 SELECT {_LEDGER_COLS} FROM (
   SELECT *, row_number() OVER (
@@ -616,6 +648,26 @@ SELECT w.source_file, w.line_no, w.business_or_person, w.received_at,
             WHEN w.answer_category IS NOT NULL THEN 'classifier' END AS source
 FROM waiting w LEFT JOIN moments o ON o.bp = w.business_or_person AND o.moment = w.moment"""
 
+STATEMENT_LINE_TRACE_SQL = _with(_STATEMENT_CTES, _LABEL_CTES, _BATCH_CTE) + """
+, claims AS (
+  SELECT b.date, b.business_or_person_original, b.debit, b.sequence, r.line_id,
+         first_value(r.line_id) OVER (PARTITION BY b.date, b.business_or_person_original, b.debit, b.sequence
+                                      ORDER BY b.source_file, b.line_no) AS winner
+  FROM batch b JOIN statement_rows r ON b.source_file = r.source_file AND b.line_no = r.line_no
+),
+replaced AS (
+  SELECT DISTINCT c.line_id FROM claims c JOIN ledger_history h
+    ON c.date = h.date AND c.business_or_person_original = h.business_or_person_original
+   AND c.debit IS NOT DISTINCT FROM h.debit AND c.sequence = h.sequence
+)
+SELECT r.line_id, r.source_file, r.line_no, c.winner AS ledger_line_id,
+       CASE WHEN r.source_file NOT IN (SELECT file_name FROM discovered) THEN 'ignored'
+            WHEN r.source_file IN (SELECT source_file FROM viol) THEN 'rejected'
+            WHEN r.debit IS NULL THEN 'no debit' WHEN c.line_id IS NULL THEN 'pending'
+            WHEN c.winner <> r.line_id THEN 'duplicate'
+            WHEN r.line_id IN (SELECT line_id FROM replaced) THEN 'replaced' ELSE 'added' END AS fate
+FROM statement_rows r LEFT JOIN claims c ON r.line_id = c.line_id"""
+
 LEDGER_RESTORE_SQL = _with(_STATEMENT_CTES, _LABEL_CTES, _BATCH_CTE) + f"""
 SELECT {_LEDGER_COLS}, import_date FROM (
   SELECT b.*, strftime(f.received_at, '%Y-%m-%d') AS import_date,

@@ -60,6 +60,12 @@ def cash_record_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LedgerStore(spark, paths.ledger).read()
 
 
+def cash_record_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Let edited cash records replace their former rows; every ledger row and what became of it."""
+    return pipelines.run_cash_sync(spark, InputTables(spark, tables_dir), _fresh_paths(spark), BATCH_ID,
+                                   create_if_missing=True)
+
+
 def consolidated_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge cash and cards into the stored ledger in one publish; the ledger after it."""
     paths = _fresh_paths(spark)
