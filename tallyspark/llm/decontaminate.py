@@ -40,6 +40,31 @@ def seeds(texts: DataFrame, *keys: str) -> DataFrame:
             .select(*keys, "at", F.explode(F.array(*masked)).alias("seed")))
 
 
+def _best_agreement(words: Column, item: Column, start: Column, compared: Column) -> Column:
+    """The most equal words in ``compared`` places on end, with the item laid on the document at ``start``.
+
+    It is null where fewer places than that overlap.
+    """
+    found = F.slice(words, F.greatest(start, F.lit(0)) + 1, F.size(item) + F.least(start, F.lit(0)))
+    # One-element arrays let a value be computed once and used in several places.
+    equal = F.transform(F.array(found), lambda own: F.zip_with(
+        own, F.slice(item, F.greatest(-start, F.lit(0)) + 1, F.size(own)), lambda a, b: (a == b).cast("int")))
+    return F.transform(equal, lambda same: F.when(F.size(same) >= compared, F.array_max(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(same) - compared, F.lit(0)) + 1),
+        lambda at: F.aggregate(F.slice(same, at, compared), F.lit(0), lambda total, x: total + x)))))[0]
+
+
+def _whole_lines(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Lines of documents that have exactly the words of an item."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    same = (lines.select("doc_id", "line", words_of(F.col("text")).alias("words")).join(items, "words")
+            .groupBy("doc_id", "item_id").agg(F.min("line").alias("line"), F.first(F.size("words")).alias("n")))
+    before = words_of(F.array_join(F.slice(F.split("text", "\n"), 1, F.col("line")), "\n"))
+    return docs.select("doc_id", "text").join(same, "doc_id").select(
+        "doc_id", "item_id", F.size(F.filter(before, lambda w: w != "")).alias("start"),
+        F.col("n").alias("n_equal"), F.col("n").alias("n_compared")).distinct()
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 20,
                        agreement: float = 0.8) -> DataFrame:
     """(doc_id, item_id, start, n_equal, n_compared): passages of items found in documents.
@@ -50,43 +75,32 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 2
     with the best place; ``start`` is the document's word that stands at the
     item's first one (negative if the document begins later).
 
-    Items under eight words have no seed and are never found. Null and empty texts
-    match nothing; rows without ``doc_id`` are not reported; repeated rows give one
-    result; other columns are ignored.
+    Items under eight words have no seed, and their words may stand together by chance.
+    They are found where they make up a whole line of a document, word for word.
+
+    Null and empty texts match nothing; rows without ``doc_id`` are not reported; repeated
+    rows give one result; other columns are ignored.
     """
-    items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text").distinct()
-    wanted = seeds(items.withColumn("n", F.size(words_of(F.col("text")))), "item_id", "n").withColumnRenamed(
-        "at", "item_at").distinct()
+    items = (benchmark.where(F.col("item_id").isNotNull()).select("item_id", words_of(F.col("text")).alias("words"))
+             .where(F.col("words")[0] != "").distinct())
+    wanted = seeds(benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text").distinct(),
+                   "item_id").withColumnRenamed("at", "item_at").distinct()
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    hits = (seeds(docs, "doc_id").join(wanted, "seed")
-            .select("doc_id", "item_id", "n", (F.col("at") - F.col("item_at")).alias("start")).distinct())
-    places = hits.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n", "start")).alias("places"))
-
-    # The one-element array lets the words be computed once and used for every place.
-    passages = F.transform(F.array(words_of(F.col("text"))), lambda words: F.transform(
-        "places", lambda p: F.struct(
-            p["item_id"].alias("item_id"), p["start"].alias("start"),
-            F.slice(words, F.greatest(p["start"], F.lit(0)) + 1,
-                    p["n"] + F.least(p["start"], F.lit(0))).alias("found"))))
-    found = (docs.select("doc_id", "text").join(places, "doc_id")
-             .select("doc_id", F.explode(F.flatten(passages)).alias("p")).select("doc_id", "p.*"))
-    originals = items.select("item_id", words_of(F.col("text")).alias("words"))
-    skipped = F.greatest(-F.col("start"), F.lit(0))
-    equal = F.zip_with("found", F.slice("words", skipped + 1, F.size("found")),
-                       lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int"))
-    compared = F.least(F.lit(min_words), F.size("words"))
-    best = F.array_max(F.transform(
-        F.sequence(F.lit(1), F.size("equal") - F.col("n_compared") + 1),
-        lambda at: F.aggregate(F.slice("equal", at, F.col("n_compared")), F.lit(0), lambda s, x: s + x)))
-    return (found.join(originals, "item_id")
-            .select("doc_id", "item_id", "start", compared.alias("n_compared"), equal.alias("equal"))
-            .where(F.size("equal") >= F.col("n_compared"))
-            .select("doc_id", "item_id", "start", "n_compared", best.alias("n_equal"))
-            .where(F.col("n_equal") >= F.lit(agreement) * F.col("n_compared"))
-            .groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("n_equal", -F.col("start"), "n_compared")).alias("b"))
-            .select("doc_id", "item_id", (-F.col("b.col2")).alias("start"), "b.n_equal", "b.n_compared"))
+    # The places of one item in one document are at most as many as their words.
+    pairs = (seeds(docs, "doc_id").join(wanted, "seed").groupBy("doc_id", "item_id")
+             .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("starts")))
+    compared = F.least(F.lit(min_words), F.size("item"))
+    places = F.transform(F.array(words_of(F.col("text"))), lambda words: F.transform("starts", lambda start: F.struct(
+        _best_agreement(words, F.col("item"), start, compared).alias("n_equal"), (-start).alias("place"))))
+    found = (docs.select("doc_id", "text")
+             .join(pairs.join(items.withColumnRenamed("words", "item"), "item_id"), "doc_id")
+             .select("doc_id", "item_id", compared.alias("n_compared"), F.array_max(places[0]).alias("best"))
+             .where(F.col("best.n_equal") >= F.lit(agreement) * F.col("n_compared"))
+             .groupBy("doc_id", "item_id").agg(F.max(F.struct("best", "n_compared")).alias("b"))
+             .select("doc_id", "item_id", (-F.col("b.best.place")).alias("start"), "b.best.n_equal", "b.n_compared"))
+    short = items.where(F.size("words") < SPAN)
+    return found if short.isEmpty() else found.unionByName(_whole_lines(docs, short))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
