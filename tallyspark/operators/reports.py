@@ -15,6 +15,10 @@ from tallyspark.functions import day_text, iso_day, is_iso_date_prefix, month_in
 from tallyspark.schemas import HISTORY_KEY, SUM_AMOUNT
 
 
+#: Width of the bands that quantiles are looked up in; one holds at most 100,000 different amounts.
+AMOUNT_BAND = 1000
+
+
 def _spend():
     return F.sum("debit").cast(SUM_AMOUNT)
 
@@ -202,30 +206,30 @@ def bank_vs_ledger_category(ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), _spend().alias("spend"))
 
 
-def _rank_positions(ledger: DataFrame, group: str) -> DataFrame:
-    """Per group and distinct debit value: its count and cumulative count.
+def exact_quantiles(ledger: DataFrame, qs: dict[str, float], group: str = "category") -> DataFrame:
+    """Per group, the value at 1-based position ceil(q * n) of its sorted debits.
 
-    Values are counted per (group, debit) first, so the ordered window runs over
-    distinct amounts of a group rather than over its rows; a category holding a
-    third of all rows still reduces to its set of distinct amounts.
+    Debits are counted by value, and counts are added up by bands of amounts. These
+    tell which band holds each position, and only that band's values are put in order,
+    so no task ever holds all the amounts of a group.
     """
-    counts = _debits(ledger).groupBy(group, "debit").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(group).orderBy("debit").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(group)
-    return counts.select(group, "debit", "c",
-                         F.sum("c").over(w).alias("cum"), F.sum("c").over(total).alias("n"))
-
-
-def exact_quantiles(ledger: DataFrame, qs: dict[str, float], group: str = "category") -> DataFrame:
-    """Per group, the value at 1-based position ceil(q * n) of its sorted debits."""
-    pos = _rank_positions(ledger, group)
-    aggs = []
-    for name, q in qs.items():
-        target = F.ceil(F.lit(q) * F.col("n"))
-        hit = (F.col("cum") >= target) & (F.col("cum") - F.col("c") < target)
-        aggs.append(F.min(F.when(hit, F.col("debit"))).alias(name))
-    return pos.groupBy(group).agg(F.max("n").cast("bigint").alias("n"), *aggs)
+    counts = (_debits(ledger).groupBy(group, "debit").agg(F.count(F.lit(1)).alias("c"))
+              .withColumn("band", F.floor(F.col("debit") / AMOUNT_BAND)))
+    whole = Window.partitionBy("of")
+    bands = (counts.groupBy(F.col(group).alias("of"), F.col("band").alias("at")).agg(F.sum("c").alias("held"))
+             .select("of", "at", "held", F.sum("held").over(whole).alias("n"),
+                     F.sum("held").over(whole.orderBy("at")).alias("upto")))
+    positions = F.array(*[F.struct(F.lit(name).alias("name"), F.ceil(F.lit(q) * F.col("n")).alias("position"))
+                          for name, q in qs.items()])
+    wanted = (bands.withColumn("q", F.explode(positions))
+              .select("of", "at", "n", "q.*", (F.col("upto") - F.col("held")).alias("below"), "upto")
+              .where((F.col("position") > F.col("below")) & (F.col("position") <= F.col("upto"))))
+    values = counts.join(wanted, F.col(group).eqNullSafe(F.col("of")) & (F.col("band") == F.col("at")))
+    reached = F.col("below") + F.sum("c").over(Window.partitionBy("of", "name").orderBy("debit"))
+    hits = values.withColumn("reached", reached).where(F.col("reached") >= F.col("position"))
+    return hits.groupBy(group).agg(
+        F.max("n").cast("bigint").alias("n"),
+        *[F.min(F.when(F.col("name") == name, F.col("debit"))).alias(name) for name in qs])
 
 
 def spend_quantiles_by_category(ledger: DataFrame) -> DataFrame:

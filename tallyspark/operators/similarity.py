@@ -59,12 +59,25 @@ def similar_pairs(keys: DataFrame, threshold: float, key: str = "key") -> DataFr
     return scored.where(F.col("similarity") >= F.lit(threshold))
 
 
+def alias_links(keys: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): links that connect what all similar pairs connect.
+
+    Keys with equal gram sets, such as those that differ in spaces only, are each linked to
+    the first of them, and only these first keys are compared with others.
+    """
+    sets = gram_sets(keys).where(F.size("grams") > 0).select("key", F.array_sort("grams").alias("grams"))
+    firsts = cut_lineage(sets.groupBy("grams").agg(F.min("key").alias("first")))
+    alike = sets.join(firsts, "grams").where(F.col("key") != F.col("first")).select(
+        F.col("first").alias("a"), F.col("key").alias("b"))
+    return similar_pairs(firsts.select(F.col("first").alias("key")), threshold).select("a", "b").unionByName(alike)
+
+
 def merchant_alias_groups(ledger: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Merchant keys of card rows grouped into clusters of spelling variants."""
     keys = ledger.where(F.col("card_number") != -1).select(
         F.coalesce("business_or_person", F.lit("")).alias("key")).distinct()
     keys = cut_lineage(keys)
-    edges = similar_pairs(keys, threshold)
+    edges = alias_links(keys, threshold)
     comps = connected_components(keys.select(F.col("key").alias("node")), edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component").select(

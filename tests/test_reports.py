@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from decimal import Decimal
 
 from tallyspark.operators import reports, sketches
@@ -54,6 +55,18 @@ def test_exact_quantiles_match_brute_force(spark):
     assert approx["a"].p50 in [float(v) for v in values]
 
 
+def test_quantiles_are_right_across_bands_of_amounts(spark):
+    pick = random.Random(3)
+    values = {c: [Decimal(pick.randint(-300_000, 900_000)) / 100 for _ in range(n)] + [Decimal("1000.00")] * n
+              for c, n in (("a", 150), ("b", 7), (None, 4))}
+    rows = [_r("2024-01-01", str(v), cat=c) for c, of_category in values.items() for v in of_category]
+    got = {r.category: r for r in reports.spend_quantiles_by_category(ledger_rows(spark, rows)).collect()}
+    for category, of_category in values.items():
+        want = [sorted(of_category)[math.ceil(q * len(of_category)) - 1] for q in (0.5, 0.9, 0.99)]
+        row = got[category]
+        assert [row.n, row.p50, row.p90, row.p99] == [len(of_category), *want]
+
+
 def test_recurring_charges_finds_the_longest_run(spark):
     rows = [_r(f"2024-{m:02d}-03", "9.99", bp="stream ") for m in (1, 2, 4, 5, 6)] + \
            [_r("2024-12-03", "9.99", bp="stream "), _r("2025-01-03", "9.99", bp="stream ")] + \

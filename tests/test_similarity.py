@@ -53,6 +53,17 @@ def test_components_follow_chains(spark):
     assert comps == want
 
 
+def test_names_of_equal_grams_join_one_group(spark):
+    names = KEYS + ["fuel  stop", " fuel stop", "fuel stop  ", "cafe  etoil"]
+    keys = spark.createDataFrame([(k,) for k in names], "key string")
+    nodes = keys.selectExpr("key as node")
+    groups = [{tuple(r) for r in similarity.connected_components(nodes, links).collect()}
+              for links in (similarity.alias_links(keys, 0.8), similarity.similar_pairs(keys, 0.8))]
+    assert groups[0] == groups[1]
+    # Four spellings of one name need three links, not six.
+    assert similarity.alias_links(keys.where("key like '%fuel%stop%' and key not like '%2x'"), 0.8).count() == 3
+
+
 def test_labels_spread_to_similar_names_only(spark):
     keys = spark.createDataFrame([(k,) for k in KEYS], "key string")
     edges = similarity.similar_pairs(keys, 0.5)
