@@ -5,7 +5,9 @@ join is exact but avoids comparing every pair: with grams ordered by global
 frequency (rarest first), two sets with Jaccard >= t must share a gram among
 the first ``|A| - ceil(t * |A|) + 1`` grams of each (prefix filtering), and
 their sizes must be within a factor t (length filtering). Candidates are
-generated only from those rare prefix grams, then verified exactly.
+generated only from those rare prefix grams. The join itself drops nearly all of
+them by the grams that can still be common and by a bit signature of each set, so
+only pairs that are most likely similar are written, and these are verified exactly.
 
 Connected components and label propagation iterate joins over the edge list
 until nothing changes; every round is checkpointed to the shared checkpoint
@@ -31,26 +33,53 @@ def gram_sets(keys: DataFrame, key: str = "key", n: int = 3) -> DataFrame:
                        .otherwise(F.array().cast("array<string>")).alias("grams"))
 
 
+#: Bits of a set's signature, in 64-bit numbers.
+SIGNATURE = [f"s{k}" for k in range(4)]
+
+
+def _with_signature(sets: DataFrame) -> DataFrame:
+    """Sets with a bit for the hash of each gram; differing bits are never more than differing grams."""
+    slots = F.transform("grams", lambda gram: F.pmod(F.xxhash64(gram), F.lit(64 * len(SIGNATURE))))
+    return sets.withColumn("slots", slots).withColumns({name: F.expr(
+        f"aggregate(slots, 0L, (bits, x) -> bits | if(x div 64 = {k}, shiftleft(1L, cast(x % 64 as int)), 0L))")
+        for k, name in enumerate(SIGNATURE)}).drop("slots")
+
+
 def _prefix_tokens(sets: DataFrame, key: str, threshold: float) -> DataFrame:
-    """(key, gram, size) for the rarest ``size - ceil(t * size) + 1`` grams of each set."""
-    exploded = sets.select(key, F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    """(key, gram, size, left, signature) for the rarest ``size - ceil(t * size) + 1`` grams of each set.
+
+    ``left`` counts the gram and the more frequent ones after it.
+    """
+    exploded = _with_signature(sets).select(key, F.size("grams").alias("size"), *SIGNATURE, F.explode("grams").alias("gram"))
     freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     ranked = exploded.join(freq, "gram")
     w = Window.partitionBy(key).orderBy("df", "gram")
     prefix_len = F.col("size") - F.ceil(F.lit(threshold) * F.col("size")) + 1
     return ranked.withColumn("r", F.row_number().over(w)).where(F.col("r") <= prefix_len).select(
-        key, "gram", "size")
+        key, "gram", "size", (F.col("size") - F.col("r") + 1).alias("left"), *SIGNATURE)
 
 
-def similar_pairs(keys: DataFrame, threshold: float, key: str = "key") -> DataFrame:
-    """Pairs (a, b), a < b, whose gram sets have Jaccard similarity >= ``threshold``."""
-    sets = gram_sets(keys, key).where(F.size("grams") > 0)
+def candidate_pairs(sets: DataFrame, threshold: float, key: str = "key") -> DataFrame:
+    """Pairs (a, b), a < b, that hold all similar ones and few others."""
     prefix = _prefix_tokens(sets, key, threshold)
     a, b = prefix.alias("a"), prefix.alias("b")
-    cand = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col(f"a.{key}") < F.col(f"b.{key}"))
+    both = F.col("a.size") + F.col("b.size")
+    differing = sum(F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in SIGNATURE)
+    # At the first gram that two sets share, all others that they share are still to come.
+    common = F.least("a.left", "b.left")
+    cand = a.join(b, (F.col("a.gram") == F.col("b.gram"))
+                  & (differing <= both * F.lit((1 - threshold) / (1 + threshold) + 1e-9))
+                  & (common >= both * F.lit(threshold / (1 + threshold) - 1e-9))
                   & (F.col("b.size") >= F.lit(threshold) * F.col("a.size"))
-                  & (F.col("a.size") >= F.lit(threshold) * F.col("b.size")))
-    pairs = cand.select(F.col(f"a.{key}").alias("a"), F.col(f"b.{key}").alias("b")).distinct()
+                  & (F.col("a.size") >= F.lit(threshold) * F.col("b.size"))
+                  & (F.col(f"a.{key}") < F.col(f"b.{key}")))
+    return cand.select(F.col(f"a.{key}").alias("a"), F.col(f"b.{key}").alias("b")).distinct()
+
+
+def similar_pairs(keys: DataFrame, threshold: float, key: str = "key") -> DataFrame:
+    """Pairs (a, b), a < b, whose gram sets have Jaccard similarity >= ``threshold``."""
+    sets = gram_sets(keys, key).where(F.size("grams") > 0)
+    pairs = candidate_pairs(sets, threshold, key)
     ga = sets.select(F.col(key).alias("a"), F.col("grams").alias("ga"))
     gb = sets.select(F.col(key).alias("b"), F.col("grams").alias("gb"))
     scored = pairs.join(ga, "a").join(gb, "b").select(

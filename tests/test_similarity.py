@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 
 from tallyspark.operators import similarity
@@ -32,6 +33,17 @@ def test_prefix_filtered_join_finds_exactly_the_brute_force_pairs(spark):
         assert got == _brute(KEYS, t)
 
 
+def test_names_that_share_a_word_only_are_dropped_in_the_join(spark):
+    """400 made-up names with a common word make 79,800 pairs, of which 200 are similar."""
+    pick = random.Random(3)
+    names = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=14)) + " noodle bar" for _ in range(200)]
+    names += [name + "s" for name in names]
+    keys = spark.createDataFrame([(k,) for k in names], "key string")
+    for t in (0.5, 0.8):
+        assert {tuple(r) for r in similarity.similar_pairs(keys, t).select("a", "b").collect()} == _brute(names, t)
+        assert similarity.candidate_pairs(similarity.gram_sets(keys), t).count() < 250
+
+
 def test_components_follow_chains(spark):
     keys = spark.createDataFrame([(k,) for k in KEYS], "key string")
     edges = similarity.similar_pairs(keys, 0.8)
