@@ -11,11 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyspark.functions import month_text
 from tallyspark.operators import labels, ledger, statements
-from tallyspark.operators.components import cut_lineage
 from tallyspark.plans import export, jobs, pipelines
-from tallyspark.schemas import HISTORY_KEY, LEDGER_COLUMNS
+from tallyspark.schemas import LEDGER_COLUMNS
 from tallyspark.session import scratch_path
 from tallyspark.sources.ledger_store import LedgerStore, path_exists, write_checked
 from tallyspark.sources.tables import InputTables
@@ -128,30 +126,28 @@ def ledger_month_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
               "n_rows bigint, import_year int")
     years = t.statement_files.select(F.year("received_at")).distinct().collect()
     parts = spark.read.schema(jobs.card_batch(t).schema.add("import_year", "integer")).parquet(batch)
-    digests = None
+    digests = counts = None
     for year in sorted(row[0] for row in years if row[0] is not None):
         part = parts.where(F.col("import_year") == year)
         folder = os.path.join(report, f"import_year={year}")
         if digests is None:
-            digests = store.month_digests().collect()
-        keys = part.select(month_text("date").alias("month"), *HISTORY_KEY, F.lit(1).alias("new")).distinct()
-        held = store.read_ranked().select(month_text("date").alias("month"), *HISTORY_KEY, F.lit(0).alias("new"))
-        met = keys.unionByName(held).groupBy("month", *HISTORY_KEY).agg(
-            F.max("new").alias("new"), F.min("new").alias("old"))
-        changes = cut_lineage(met.where("new = 1").groupBy("month").agg(
-            F.sum("old").alias("n_added"), F.sum(1 - F.col("old")).alias("n_replaced")))
-        if not store.merge(ledger.ranked_card_rows(part, 0), demote_to=1, categories=t.categories):
+            digests, counts = store.month_digests().collect(), store.month_counts().collect()
+        months = store.merge(ledger.ranked_card_rows(part, 0), demote_to=1, categories=t.categories)
+        if not months:
             continue
-        before = spark.createDataFrame(digests, "month string, before string")
-        digests = store.month_digests().collect()
+        before = spark.createDataFrame(digests, "month string, before string").join(
+            spark.createDataFrame(counts, "month string, n_before bigint, n_ranked bigint").drop("n_ranked"), "month")
+        digests, counts = store.month_digests().collect(), store.month_counts().collect()
         after = spark.createDataFrame(digests, "month string, after string")
-        rows = store.read_ranked().groupBy(month_text("date").alias("month")).agg(F.count(F.lit(1)).alias("n_rows"))
-        rewritten = F.col("n_added").isNotNull()
-        (rows.join(changes, "month", "left").join(before, "month", "left").join(after, "month", "left").select(
+        rows = spark.createDataFrame(counts, "month string, n_rows bigint, n_new bigint")
+        # In a rewritten month, the rows of rank 0 are this part's: one for each of its keys.
+        rewritten = F.col("month").isin(months)
+        n_added = F.when(rewritten, F.col("n_rows") - F.coalesce("n_before", F.lit(0))).otherwise(0)
+        (rows.join(before, "month", "left").join(after, "month", "left").select(
             "month", rewritten.alias("rewritten"),
             F.when(~rewritten, F.col("before").eqNullSafe(F.col("after"))).alias("identical"),
-            F.coalesce("n_added", F.lit(0)).alias("n_added"), F.coalesce("n_replaced", F.lit(0)).alias("n_replaced"),
-            "n_rows").write.parquet(folder))
+            n_added.alias("n_added"), F.when(rewritten, F.col("n_new") - n_added).otherwise(0).alias("n_replaced"),
+            "n_rows").coalesce(1).write.parquet(folder))
     if digests is None or not path_exists(spark, report):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(report).select(

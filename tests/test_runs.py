@@ -98,6 +98,16 @@ def test_a_merge_leaves_the_files_of_other_months_and_no_staging_copy(spark, wor
     assert not os.path.exists(store.staging) or not os.listdir(store.staging)
 
 
+def test_a_merge_shuffles_rows_once_and_marks_the_new_ones(spark, workdir):
+    store = LedgerStore(spark, workdir)
+    store.create(ledger_rows(spark, [("2024-04-01", *_row("old")[1:]), _row("a"), _row("b")]))
+    merged = store._first_of_each_key(store.read_ranked(), 2)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    incoming = ledger.ranked_stored_rows(ledger_rows(spark, [_row("b"), _row("c")]), 0)
+    store.merge(incoming, demote_to=1, categories=categories(spark))
+    assert {tuple(r) for r in store.month_counts().collect()} == {("2024-04", 1, 0), ("2024-05", 3, 2)}
+
+
 def test_every_run_of_imports_starts_from_the_saved_labels(spark, small_dir):
     seen = {}
     for r in sorted(runs.label_memory_runs(spark, small_dir).collect(), key=lambda r: r.run_year):
