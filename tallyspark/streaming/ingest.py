@@ -55,8 +55,11 @@ def arrived_lines(spark: SparkSession, lines: str, arrived: DataFrame) -> DataFr
             .where(F.col("arrival").isin(arrivals)).drop("arrival").join(names, "source_file", "left_semi"))
 
 
-def _write_epoch(df: DataFrame, root: str, kind: str, epoch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(root, kind, f"epoch={epoch_id}"))
+def _write_epoch(df: DataFrame, root: str, kind: str, epoch_id: int) -> DataFrame:
+    """Write a micro-batch's table once and return what was written."""
+    folder = os.path.join(root, kind, f"epoch={epoch_id}")
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 class _StreamIngest:
@@ -126,8 +129,8 @@ class StatementStreamIngest(_StreamIngest):
     def process(self, arrived: DataFrame, epoch_id: int) -> None:
         rows = arrived_lines(self.spark, self.lines, arrived)
         # Headers are checked before lines; a rejected file is quarantined whole.
-        _write_epoch(statements.rejected_files(arrived, rows), self.reports, "quarantine", epoch_id)
-        clean = statements.with_sequence(statements.clean_statements(arrived, rows))
+        rejected = _write_epoch(statements.rejected_files(arrived, rows), self.reports, "quarantine", epoch_id)
+        clean = statements.with_sequence(statements.clean_statements(arrived, rows, rejected))
         self._take_in(clean.select(*WAITING_SCHEMA.names), (epoch_id, 0))
 
     def settle(self) -> None:
