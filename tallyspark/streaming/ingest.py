@@ -165,6 +165,8 @@ class SpendStream(StatementStreamIngest):
 
     def _take_in(self, new: DataFrame, version: Version) -> list[str]:
         months = super()._take_in(new, version)
+        if not months:
+            return months
         touched = self.store.read_ranked().where(F.col(MONTH).isin(months))
         spend = reports.spend_by_category_month(touched.select(*LEDGER_COLUMNS))
         updates = os.path.join(self.reports, "updates", f"epoch={version[0]}-{version[1]}")

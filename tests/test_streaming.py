@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from tallyspark.operators import labels, statements
-from tallyspark.streaming.ingest import StatementStreamIngest, arrived_lines
+from tallyspark.streaming.ingest import SpendStream, StatementStreamIngest, arrived_lines
 from tallyspark.streaming.release import PendingRowStream
 from tests.builders import (
     HEADER, T0, answers, categories, files, ledger as ledger_rows, lines, merchant_labels, overrides, tables,
@@ -90,3 +90,15 @@ def test_rows_are_released_once_at_the_first_labelled_moment(spark, workdir):
         stream.finish()
         got = [tuple(r) for r in stream.rows().collect()]
         assert len(got) == 4 and set(got) == want
+
+
+def test_a_run_without_new_charges_leaves_the_spend_alone(spark, workdir):
+    f, _, folder = _inbox(spark, workdir)
+    landing = os.path.join(workdir, "landing")
+    content = tables(spark, merchant_labels=merchant_labels(spark, [(1, "shop", "home")]))
+    stream = SpendStream(spark, landing, folder, content, workdir)
+    _land(f, landing)
+    stream.run_available()
+    # The rows of two merchants wait for a label, so the end of a run brings in nothing.
+    assert os.listdir(os.path.join(stream.reports, "updates")) == ["epoch=0-0"]
+    assert [(r.month, r.category, r.n_debits) for r in stream.spend().collect()] == [("2024-05", "home", 1)]
