@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import merchant_key
 from tallyspark.operators import ledger, statements
-from tests.builders import HEADER, files, lines
+from tests.builders import HEADER, T0, files, lines
 
 
 def test_merchant_key_removes_digits_and_hash_and_keeps_spaces(spark):
@@ -127,3 +127,12 @@ def test_results_do_not_depend_on_partitioning(spark):
         seq = statements.with_sequence(statements.clean_statements(f, base.repartition(n)))
         outs.append(sorted(tuple(r) for r in ledger.dedup_card_rows(seq).collect()))
     assert outs[0] == outs[1] and len(outs[0]) == 38
+
+
+def test_known_rejected_files_spare_a_second_check_of_all_lines(spark):
+    f = files(spark, [("a.csv", HEADER, T0), ("b.csv", HEADER, T0)])
+    rows = lines(spark, [("a.csv", 2, "2024-05-01", "1", "CAFE", "x", "1.00", None), ("b.csv", 2, "2024-05", "1", "SHOP", "x", "2.00", None)])
+    rejected = spark.createDataFrame([("b.csv",)], "source_file string")
+    clean = statements.clean_statements(f, rows, rejected)
+    assert "Generate" not in clean._jdf.queryExecution().executedPlan().toString()
+    assert clean.collect() == statements.clean_statements(f, rows).collect() != []
