@@ -10,6 +10,7 @@ import pytest
 from tallyspark.operators import labels, ledger
 from tallyspark.plans import export, jobs, pipelines, runs
 from tallyspark.sources.ledger_store import LedgerStore, LedgerValidationError, write_checked
+from tallyspark.sources.tables import InputTables
 from tests.builders import answers, categories, merchant_labels, overrides
 from tests.builders import ledger as ledger_rows
 
@@ -108,6 +109,13 @@ def test_a_merge_shuffles_rows_once_and_marks_the_new_ones(spark, workdir):
     assert {tuple(r) for r in store.month_counts().collect()} == {("2024-04", 1, 0), ("2024-05", 3, 2)}
 
 
+def test_a_consolidation_stores_clean_charges_before_it_uses_them(spark, small_dir, workdir):
+    t = InputTables(spark, small_dir)
+    paths = pipelines.OutputPaths(*(os.path.join(workdir, part) for part in ("ledger", "reports", "map", "backups")))
+    pipelines.run_consolidation(spark, t, paths, "2025-01-01", "b", create_if_missing=True)
+    assert spark.read.parquet(paths.report("clean", "b")).count() == jobs.clean_statements(spark, small_dir).count()
+
+
 def test_every_run_of_imports_starts_from_the_saved_labels(spark, small_dir):
     seen = {}
     for r in sorted(runs.label_memory_runs(spark, small_dir).collect(), key=lambda r: r.run_year):
