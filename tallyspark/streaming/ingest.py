@@ -197,7 +197,8 @@ class CashStreamIngest(_StreamIngest):
     def process(self, arrived: DataFrame, epoch_id: int) -> None:
         _write_epoch(cash.response_summary(arrived).where(~F.col("valid")),
                      self.reports, "unreadable", epoch_id)
-        flat = cash.flatten_records(arrived)
+        # Documents are parsed once; every later step reads the flat records.
+        flat = _write_epoch(cash.flatten_records(arrived), self.reports, "records", epoch_id)
         _write_epoch(cash.cash_violations(flat, self.content.categories),
                      self.reports, "violations", epoch_id)
         clean = cash.clean_cash(flat, self.content.categories)

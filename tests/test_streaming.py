@@ -7,8 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from tallyspark.operators import labels, statements
-from tallyspark.streaming.ingest import SpendStream, StatementStreamIngest, arrived_lines
+from tallyspark.operators import cash, labels, statements
+from tallyspark.sources.tables import InputTables
+from tallyspark.streaming.ingest import CashStreamIngest, SpendStream, StatementStreamIngest, arrived_lines
 from tallyspark.streaming.release import PendingRowStream
 from tests.builders import (
     HEADER, T0, answers, categories, files, ledger as ledger_rows, lines, merchant_labels, overrides, tables,
@@ -102,3 +103,12 @@ def test_a_run_without_new_charges_leaves_the_spend_alone(spark, workdir):
     # The rows of two merchants wait for a label, so the end of a run brings in nothing.
     assert os.listdir(os.path.join(stream.reports, "updates")) == ["epoch=0-0"]
     assert [(r.month, r.category, r.n_debits) for r in stream.spend().collect()] == [("2024-05", "home", 1)]
+
+
+def test_a_cash_micro_batch_stores_its_records_once_for_all_steps(spark, small_dir, workdir):
+    t, landing = InputTables(spark, small_dir), os.path.join(workdir, "landing")
+    _land(t.cash_responses, landing)
+    stream = CashStreamIngest(spark, landing, t, workdir)
+    stream.run_available()
+    stored = spark.read.parquet(os.path.join(stream.reports, "records", "epoch=0"))
+    assert stored.count() == cash.flatten_records(t.cash_responses).count() > 0
