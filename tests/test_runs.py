@@ -27,6 +27,31 @@ def test_csv_keeps_nulls_empty_text_and_line_breaks(spark, workdir):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, export.sorted_ledger(rows).collect()))
 
 
+def test_one_csv_is_written_and_read_by_many_tasks(spark, workdir, monkeypatch):
+    """Made-up texts with line breaks, quotes and a header line, cut by the readers at any line."""
+    texts = ["plain", "two\nlines", '"a\n\n"b', "\n", "x\r\ny\r", f"\n{export.HEADER}\n", '5" pipe']
+    rows = ledger_rows(spark, [_row(texts[n % 7], merchant=texts[n % 5], sequence=n) for n in range(300)]
+                       ).repartition(4)
+    join, written = export._join_parts, []
+    monkeypatch.setattr(export, "_join_parts", lambda s, parts, whole: (written.extend(parts), join(s, parts, whole)))
+    settings = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for kept in (rows, rows.where("business_or_person_original = 'plain' and business_or_person not like '%\n%'")):
+            target = os.path.join(workdir, f"ledger-{len(written)}.csv")
+            written.clear()
+            export.write_ledger_csv(spark, kept, target)
+            back = export.read_ledger_csv(spark, target)
+            assert os.path.isfile(target) and len(written) > 1 and back.rdd.getNumPartitions() > 1
+            assert sorted(map(repr, back.collect())) == sorted(map(repr, export.sorted_ledger(kept).collect()))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_a_learned_label_is_in_the_next_runs_map(spark, workdir):
     assert pipelines.read_merchant_map(spark, workdir) is None
     cats, no_overrides, no_answers = categories(spark), overrides(spark, []), answers(spark, [])
